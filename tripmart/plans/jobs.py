@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +57,15 @@ def process_job(
     trips = clean_trips(sample_trips(raw.observe(loaded, F.count(F.lit(1)).alias("n")), fraction, seed))
     trips = trips.observe(processed, F.count(F.lit(1)).alias("n"))
     sink_date_partitioned(trips, processed_path, max_rows_per_file=max_rows_per_file)
-    return ProcessResult(loaded_rows=int(loaded.get["n"]), processed_rows=int(processed.get["n"]))
+    return ProcessResult(loaded_rows=_observed_count(loaded), processed_rows=_observed_count(processed))
+
+
+def _observed_count(observation: Observation) -> int:
+    """The observed row count; an input without partitions reports nothing, which is 0."""
+    try:
+        return int(observation.get.get("n") or 0)
+    except Py4JJavaError:
+        return 0
 
 
 @dataclass(frozen=True)
