@@ -94,6 +94,21 @@ def star_schema_job(
     Returns the fact table as written.
     """
     trips = scan_partitioned(spark, processed_path, processed_schema, empty_schema=PROCESSED_SCHEMA)
+    return rebuild_star_schema(spark, trips, out, fact_partition_by, weekend_days)
+
+
+def rebuild_star_schema(
+    spark: SparkSession,
+    trips: DataFrame,
+    out: StarPaths,
+    fact_partition_by: str | None = None,
+    weekend_days=C.WEEKEND_DAYS,
+) -> DataFrame:
+    """Write both dimensions, then the fact table joined to them as written.
+
+    ``trips`` must be read from files (the fact's ``trip_id`` is assigned on
+    that scan). Returns the fact table as written.
+    """
     time_dim, distance_dim = star.dimensions(trips, weekend_days)
     sink_dimension(time_dim, out.time_dimension)
     sink_dimension(distance_dim, out.distance_dimension)
