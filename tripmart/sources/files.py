@@ -99,13 +99,26 @@ class DirectoryCatalog:
         """Rows of ``files`` tagged with ``source_file``; None if no file has bytes.
 
         Zero-byte files hold no rows and are not opened. Each file is read by
-        its own tasks, so the landing write needs no shuffle.
+        its own tasks, so the landing write needs no shuffle. Spark's file
+        sources never read names starting with '_' or '.', so such a data
+        file raises here instead of landing as empty.
         """
-        paths = [f.path for f in files if f.length > 0]
-        if not paths:
+        hidden = [f.file_name for f in files if f.file_name.startswith(("_", "."))]
+        if hidden:
+            raise ValueError(f"Spark cannot read data files whose names start with '_' or '.': {hidden}")
+        with_bytes = [f for f in files if f.length > 0]
+        if not with_bytes:
             return None
-        df = scan_merged_schema(self.spark, *paths, schema=self.schema)
-        return df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+        df = scan_merged_schema(self.spark, *[f.path for f in with_bytes], schema=self.schema)
+        # Spark reports file paths URL-encoded; map them back to the listed names.
+        jvm = self.spark.sparkContext._jvm
+        names = self.spark.createDataFrame(
+            [(jvm.org.apache.hadoop.fs.Path(f.path).toUri().toString(), f.file_name) for f in with_bytes],
+            f"_file_path string, {SOURCE_FILE} string",
+        )
+        tagged = df.withColumn("_file_path", F.col("_metadata.file_path"))
+        # One row per file of this run: a small, bounded side.
+        return tagged.join(F.broadcast(names), "_file_path").drop("_file_path")
 
 
 class InventoryCatalog:
