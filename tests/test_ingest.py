@@ -94,11 +94,16 @@ def test_runs_land_each_name_once(spark, landing, tmp_path):
     }
 
 
-def test_hidden_data_file_is_refused(spark, landing, tmp_path):
-    _trip_file(landing / "_under.parquet", 3, 700)
-    with pytest.raises(ValueError, match="_under.parquet"):
-        _run(spark, landing, tmp_path)
-    assert ingest.read_ledger(spark, str(tmp_path / "ledger")).count() == 0
+def test_hidden_names_are_landed_too(spark, landing, tmp_path):
+    _trip_file(landing / "_under.parquet", 3, 700, extra_column=True)
+    _trip_file(landing / ".dot.parquet", 2, 800)
+    assert _run(spark, landing, tmp_path) == {"a.parquet": 30, "b.parquet": 20, "_under.parquet": 3, ".dot.parquet": 2}
+    raw = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "raw"))
+    under = raw.filter(F.col("source_file") == "_under.parquet").collect()
+    assert len(under) == 3 and all(r.cbd_congestion_fee == 0.75 for r in under)
+    assert raw.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
+    first = raw.filter(F.col("source_file") == ".dot.parquet").orderBy("tpep_pickup_datetime").first()
+    assert first.tpep_pickup_datetime == dt.datetime(2024, 1, 1) + dt.timedelta(minutes=800)
 
 
 def test_retry_after_stop_lands_rows_once(spark, landing, tmp_path):

@@ -100,25 +100,83 @@ class DirectoryCatalog:
 
         Zero-byte files hold no rows and are not opened. Each file is read by
         its own tasks, so the landing write needs no shuffle. Spark's file
-        sources never read names starting with '_' or '.', so such a data
-        file raises here instead of landing as empty.
+        sources never read names starting with '_' or '.'; those few files
+        are read with pyarrow inside tasks and added by column name.
         """
-        hidden = [f.file_name for f in files if f.file_name.startswith(("_", "."))]
-        if hidden:
-            raise ValueError(f"Spark cannot read data files whose names start with '_' or '.': {hidden}")
         with_bytes = [f for f in files if f.length > 0]
-        if not with_bytes:
+        visible = [f for f in with_bytes if not _hidden(f.file_name)]
+        hidden = [f for f in with_bytes if _hidden(f.file_name)]
+        parts = []
+        if visible:
+            df = scan_merged_schema(self.spark, *[f.path for f in visible], schema=self.schema)
+            # Spark reports file paths URL-encoded; map them back to the listed names.
+            jvm = self.spark.sparkContext._jvm
+            names = self.spark.createDataFrame(
+                [(jvm.org.apache.hadoop.fs.Path(f.path).toUri().toString(), f.file_name) for f in visible],
+                f"_file_path string, {SOURCE_FILE} string",
+            )
+            tagged = df.withColumn("_file_path", F.col("_metadata.file_path"))
+            # One row per file of this run: a small, bounded side.
+            parts.append(tagged.join(F.broadcast(names), "_file_path").drop("_file_path"))
+        if hidden:
+            parts.append(read_with_arrow(self.spark, hidden, self.schema))
+        if not parts:
             return None
-        df = scan_merged_schema(self.spark, *[f.path for f in with_bytes], schema=self.schema)
-        # Spark reports file paths URL-encoded; map them back to the listed names.
-        jvm = self.spark.sparkContext._jvm
-        names = self.spark.createDataFrame(
-            [(jvm.org.apache.hadoop.fs.Path(f.path).toUri().toString(), f.file_name) for f in with_bytes],
-            f"_file_path string, {SOURCE_FILE} string",
-        )
-        tagged = df.withColumn("_file_path", F.col("_metadata.file_path"))
-        # One row per file of this run: a small, bounded side.
-        return tagged.join(F.broadcast(names), "_file_path").drop("_file_path")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part, allowMissingColumns=True)
+        return out
+
+
+def _hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
+def _arrow_path(path: str) -> str:
+    return path if "://" in path else "file://" + re.sub(r"^file:", "", path)
+
+
+def read_with_arrow(spark: SparkSession, files: list[SourceFile], schema: T.StructType | str | None = None) -> DataFrame:
+    """Rows of Parquet files read by pyarrow inside tasks, tagged with ``source_file``.
+
+    For the files Spark's file index will not list. Without ``schema`` the
+    columns are the union of the files' footers, read on the driver
+    (metadata only); a column whose type differs between files raises.
+    Paths must be reachable by pyarrow on the executors.
+    """
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+
+    if schema is None:
+        footers = []
+        for f in files:
+            fs, inner = pafs.FileSystem.from_uri(_arrow_path(f.path))
+            footers.append(pq.read_schema(inner, filesystem=fs))
+        data_schema = from_arrow_schema(pa.unify_schemas(footers), prefer_timestamp_ntz=True)
+    else:
+        data_schema = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    out_schema = T.StructType(list(data_schema.fields) + [T.StructField(SOURCE_FILE, T.StringType(), True)])
+    target = to_arrow_schema(out_schema)
+
+    def read(batches):
+        for batch in batches:
+            for path, name in zip(batch.column("path").to_pylist(), batch.column("file_name").to_pylist()):
+                fs, inner = pafs.FileSystem.from_uri(_arrow_path(path))
+                for chunk in pq.ParquetFile(inner, filesystem=fs).iter_batches():
+                    cols = []
+                    for field in target:
+                        if field.name == SOURCE_FILE:
+                            cols.append(pa.array([name] * chunk.num_rows, pa.string()))
+                        elif field.name in chunk.schema.names:
+                            cols.append(chunk.column(field.name).cast(field.type))
+                        else:
+                            cols.append(pa.nulls(chunk.num_rows, field.type))
+                    yield pa.RecordBatch.from_arrays(cols, schema=target)
+
+    paths = spark.createDataFrame([(f.path, f.file_name) for f in files], "path string, file_name string")
+    return paths.repartition(len(files)).mapInArrow(read, out_schema)
 
 
 class InventoryCatalog:

@@ -112,12 +112,12 @@ def plan_run(
     """Fix the new files of a run against the ledger as it is now."""
     ledger = read_ledger(spark, ledger_path)
     sources = source_files(listing, source_dir)
-    new = (
+    new = sorted(
         pending_files(sources, ledger)
         .groupBy("file_name")
         .agg(F.first("path").alias("path"), F.max("length").alias("length"))
-        .orderBy("file_name")
-        .collect()
+        .collect(),
+        key=lambda r: r["file_name"],
     )
     ledger_size = ledger.select(F.count_distinct("file_name")).first()[0]
     if run_seq is None:
@@ -153,14 +153,17 @@ def land_files(spark: SparkSession, catalog, run: IngestRun, raw_path: str) -> D
 def landed_counts(spark: SparkSession, raw_path: str, names: list[str]) -> DataFrame:
     """Rows of the raw table per named file, 0 for names without rows.
 
-    Only the ``source_file`` partition column is read: the filter prunes the
-    folders to the named files and Parquet counts rows from the footers.
+    Only the named files' partition folders are read, and only their
+    ``source_file`` value, so Parquet counts rows from the footers and the
+    rest of the raw table is never listed.
     """
     wanted = spark.createDataFrame([(n,) for n in names], "file_name string")
-    raw = spark.read.schema(f"{SOURCE_FILE} string").parquet(raw_path)
+    folders = [f for f in (partition_folder(spark, raw_path, SOURCE_FILE, n) for n in names) if path_exists(spark, f)]
+    if not folders:
+        return wanted.select("file_name", F.lit(0).cast("long").alias("landed_rows"))
+    raw = spark.read.schema(f"{SOURCE_FILE} string").option("basePath", raw_path).parquet(*folders)
     counts = (
-        raw.filter(F.col(SOURCE_FILE).isin(names))
-        .groupBy(SOURCE_FILE)
+        raw.groupBy(SOURCE_FILE)
         .agg(F.count(F.lit(1)).alias("landed_rows"))
         .withColumnRenamed(SOURCE_FILE, "file_name")
     )
@@ -169,6 +172,12 @@ def landed_counts(spark: SparkSession, raw_path: str, names: list[str]) -> DataF
     )
 
 
+def partition_folder(spark: SparkSession, table_path: str, column: str, value: str) -> str:
+    """The folder Spark writes for ``column=value`` under ``table_path``."""
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{table_path.rstrip('/')}/{escape(column)}={escape(value)}"
+
+
 def record_names(spark: SparkSession, run: IngestRun, ledger_path: str) -> None:
     """Append the run's new names to the ledger; nothing when nothing is new."""
     if not run.new_files:
