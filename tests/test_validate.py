@@ -50,6 +50,11 @@ def test_contents_and_paths_give_the_same_verdicts(spark, tmp_path):
 
 def test_binary_file_source_feeds_validation(spark, tmp_path):
     _write_cases(spark, tmp_path)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(str(tmp_path))
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(str(tmp_path))
+    )
     report = validate_contents(files)
     assert report.filter(F.col("is_valid")).count() >= 3
