@@ -82,7 +82,8 @@ def parse_trip_time(text: Column | str) -> Column:
     day-first dates) gives null instead of raising.
     """
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    return F.when(t.rlike(TRIP_TIME_TEXT), F.try_to_timestamp(F.regexp_replace(t, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
+    parsed = F.try_to_timestamp(F.regexp_replace(t, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
+    return F.when(t.rlike(TRIP_TIME_TEXT), parsed)
 
 
 def to_trip_timestamp(c: Column | str, data_type: T.DataType) -> Column:
@@ -146,7 +147,11 @@ def time_of_day(ts: Column | str, bands=TIME_OF_DAY_BANDS, otherwise: str = TIME
     return range_label(F.hour(_col(ts)), bands, otherwise)
 
 
-def day_type(ts: Column | str, weekend_days: Sequence[int] = WEEKEND_DAYS, labels: tuple[str, str] = DAY_TYPE_LABELS) -> Column:
+def day_type(
+    ts: Column | str,
+    weekend_days: Sequence[int] = WEEKEND_DAYS,
+    labels: tuple[str, str] = DAY_TYPE_LABELS,
+) -> Column:
     """``labels[0]`` when the Spark weekday number is in ``weekend_days``."""
     return F.when(F.dayofweek(_col(ts)).isin(*weekend_days), F.lit(labels[0])).otherwise(F.lit(labels[1]))
 

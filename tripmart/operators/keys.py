@@ -6,9 +6,9 @@ values and cuts them into contiguous, evenly sized ranges, so even a day or
 band holding a third of all values is spread over many tasks. Each range is
 sorted locally and numbered in order; a running sum of the range sizes (one
 row per range, so its size is bounded by the partition count) gives each
-range its offset. The numbered ranges are stored first (under the checkpoint folder), so the sizes
-and the local positions come from the same materialized rows, whatever the
-shuffle order and however often a task is retried.
+range its offset. The numbered ranges are first stored under the checkpoint
+folder, so the sizes and the local positions come from the same stored rows,
+whatever the shuffle order and however often a task is retried.
 """
 
 from __future__ import annotations

@@ -56,8 +56,8 @@ def distinct_keys(trips: DataFrame) -> DimensionKeys:
     """Distinct ``pickup_datetime`` and ``trip_distance`` in one scan.
 
     Nulls form one group each; 0.0 and -0.0 are one distance (shown as 0.0)
-    and all NaN are one. The result is stored under the checkpoint folder, so both dimensions read
-    it without scanning the trips again.
+    and all NaN are one. The result is stored under the checkpoint folder,
+    so both dimensions read it without scanning the trips again.
     """
     both = (
         trips.groupingSets([["pickup_datetime"], ["trip_distance"]], "pickup_datetime", "trip_distance")
@@ -157,7 +157,8 @@ def fact_table(trips: DataFrame, time_dim: DataFrame, distance_dim: DataFrame) -
     Row count equals the input's. ``trip_id`` is assigned before the joins,
     where row order is fixed by the input files.
     """
-    facts = with_trip_id(trips.select("pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_mile"))
+    measures = ("pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_mile")
+    facts = with_trip_id(trips.select(*measures))
     facts = lookup_distance_key(lookup_time_key(facts, time_dim), distance_dim)
     return facts.select(*FACT_COLUMNS)
 

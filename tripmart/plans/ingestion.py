@@ -90,7 +90,8 @@ def recorded_names(spark: SparkSession, folder: str) -> DataFrame:
 def first_run_record(spark: SparkSession, folder: str) -> DataFrame:
     """The run record that ingestion run 1 appends to the run log."""
     paths = first_run_paths(spark, folder)
-    run = ingest.plan_run(spark, landing_listing(spark, folder, 1), landing_root(spark, folder), paths.ledger, paths.runs, 1)
+    listing = landing_listing(spark, folder, 1)
+    run = ingest.plan_run(spark, listing, landing_root(spark, folder), paths.ledger, paths.runs, 1)
     ingest.log_run(spark, run, paths.runs)
     return ingest.read_runs(spark, paths.runs).select("run_seq", "run_at", "new_files", "total_files")
 

@@ -136,7 +136,11 @@ def _arrow_path(path: str) -> str:
     return path if "://" in path else "file://" + re.sub(r"^file:", "", path)
 
 
-def read_with_arrow(spark: SparkSession, files: list[SourceFile], schema: T.StructType | str | None = None) -> DataFrame:
+def read_with_arrow(
+    spark: SparkSession,
+    files: list[SourceFile],
+    schema: T.StructType | str | None = None,
+) -> DataFrame:
     """Rows of Parquet files read by pyarrow inside tasks, tagged with ``source_file``.
 
     For the files Spark's file index will not list. Without ``schema`` the

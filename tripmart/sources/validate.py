@@ -33,7 +33,7 @@ def footer_row_count(data: bytes) -> tuple[bool, int | None, str | None]:
         meta = pq.read_metadata(pa.BufferReader(data))
         return True, int(meta.num_rows), None
     except Exception as err:
-        return False, None, f"unreadable footer: {err}" or "unreadable footer"
+        return False, None, f"unreadable footer: {type(err).__name__}: {err}"
 
 
 def _check_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
