@@ -109,22 +109,42 @@ def plan_run(
     runs_path: str | None = None,
     run_seq: int | None = None,
 ) -> IngestRun:
-    """Fix the new files of a run against the ledger as it is now."""
+    """Fix the new files of a run against the ledger as it is now.
+
+    One aggregation over the listed and the recorded names gives both the
+    new files (listed, never recorded) and the number of distinct recorded
+    names. Only the new files' names, paths and sizes reach the driver.
+    """
     ledger = read_ledger(spark, ledger_path)
-    sources = source_files(listing, source_dir)
-    new = sorted(
-        pending_files(sources, ledger)
+    listed = source_files(listing, source_dir).select(
+        "file_name", F.col("path").cast("string"), F.col("length").cast("long"), F.lit(False).alias("_recorded")
+    )
+    recorded = ledger.select(
+        "file_name", F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("length"),
+        F.lit(True).alias("_recorded"),
+    )
+    per_name = (
+        listed.unionByName(recorded)
         .groupBy("file_name")
-        .agg(F.first("path").alias("path"), F.max("length").alias("length"))
-        .collect(),
-        key=lambda r: r["file_name"],
+        .agg(
+            F.max("_recorded").alias("recorded"),
+            F.first("path", ignorenulls=True).alias("path"),
+            F.max("length").alias("length"),
+        )
     )
-    ledger_size = ledger.select(F.count_distinct("file_name")).first()[0]
+    summary = per_name.agg(
+        F.count_if("recorded").alias("ledger_size"),
+        F.collect_list(F.when(~F.col("recorded"), F.struct("file_name", "path", "length"))).alias("new"),
+    ).first()
     if run_seq is None:
         last = read_runs(spark, runs_path).agg(F.max("run_seq")).first()[0] if runs_path else None
         run_seq = 1 if last is None else int(last) + 1
-    files = [SourceFile(r["file_name"], r["path"], int(r["length"])) for r in new]
-    return IngestRun(run_seq=run_seq, run_id=run_id_for(run_seq), new_files=files, ledger_size=int(ledger_size))
+    files = sorted(
+        (SourceFile(r["file_name"], r["path"], int(r["length"])) for r in summary["new"]), key=lambda f: f.file_name
+    )
+    return IngestRun(
+        run_seq=run_seq, run_id=run_id_for(run_seq), new_files=files, ledger_size=int(summary["ledger_size"])
+    )
 
 
 def land_files(spark: SparkSession, catalog, run: IngestRun, raw_path: str) -> DataFrame:
