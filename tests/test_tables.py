@@ -107,3 +107,12 @@ def test_fact_files_hold_contiguous_key_ranges(spark, tmp):
     assert spark.read.parquet(out).count() == 5000
     sink_fact(fact, f"{tmp}/by_key", partition_by="time_id")
     assert len([p for p in Path(f"{tmp}/by_key").iterdir() if p.is_dir()]) == 300
+
+
+def test_text_times_conflict_with_timestamps(spark, sf001):
+    paths = [f"{sf001}/{name}.parquet" for name in ("trip_records", "recent_trip_records", "legacy_trip_records")]
+    with pytest.raises(Exception, match="(?i)merg|conflict|incompatible"):
+        scan_merged_schema(spark, *paths).collect()
+    both = scan_merged_schema(spark, *paths[:2])
+    assert both.count() == spark.read.parquet(paths[0]).count() + spark.read.parquet(paths[1]).count()
+    assert len({c.lower() for c in both.columns}) == len(both.columns) == 21
