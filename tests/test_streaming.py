@@ -13,7 +13,7 @@ from tripmart.operators.trips import clean_trips
 from tripmart.plans.jobs import StarPaths
 from tripmart.sources import ingest
 from tripmart.sources.files import InventoryCatalog
-from tripmart.streaming.clean import start_clean_stream
+from tripmart.streaming.clean import append_batch, processed_trips, start_clean_stream
 from tripmart.streaming.ingest import landed_by_runs, start_ingest_stream
 from tripmart.streaming.star import start_star_stream
 
@@ -45,7 +45,7 @@ def test_clean_stream_restarts_without_duplicates(spark, tmp_path):
     start_clean_stream(*args, max_files_per_trigger=1).awaitTermination()
     _file(raw, "c.parquet", 100, 900)
     start_clean_stream(*args).awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "processed"))
+    got = processed_trips(spark, str(tmp_path / "processed"))
     expected = clean_trips(spark.read.schema(RAW).parquet(str(raw)))
     assert got.count() == expected.count()
     assert got.select(expected.columns).exceptAll(expected).count() == 0
@@ -91,3 +91,15 @@ def test_ingest_stream_lands_each_name_once(spark, tmp_path):
     landed = {r.file_name: r.landed_rows for r in landed_by_runs(spark, paths["ledger"], paths["raw"]).collect()}
     assert landed == {"x.parquet": 2, "y.parquet": 1}
     assert ingest.read_runs(spark, paths["runs"]).count() == 2
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    _file(raw, "a.parquet", 120, 0)
+    batch = clean_trips(spark.read.schema(RAW).parquet(str(raw)))
+    out = str(tmp_path / "processed")
+    append_batch(batch, 0, out)
+    append_batch(batch, 1, out)
+    append_batch(batch, 1, out)
+    assert processed_trips(spark, out).count() == 2 * batch.count()
