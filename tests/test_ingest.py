@@ -132,3 +132,21 @@ def test_unreadable_file_fails_before_the_ledger(spark, landing, tmp_path):
 def test_missing_source_directory_raises(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         DirectoryCatalog(spark, str(tmp_path / "nowhere")).listing()
+
+
+def test_stored_listings_select_direct_data_files(spark):
+    from tripmart.sources.files import listing_root, source_files
+
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up listing of a landing folder with notes, markers, partial uploads and subfolders.
+    entries = [
+        "/land/a.parquet", "/land/_b.parquet", "/land/.c.parquet", "/land/zero.parquet", "/land/x.PARQUET",
+        "/land/y.parquet.tmp", "/land/_SUCCESS", "/land/notes.txt", "/land/archive/old.parquet",
+        "/land/legacy/l.parquet", "/land/name with space .parquet",
+    ]
+    listing = spark.createDataFrame([(p, t0, 0 if "zero" in p else 10) for p in entries], "path string, modification_time timestamp, length bigint")
+    assert listing_root(listing) == "/land"
+    names = sorted(r.file_name for r in source_files(listing, "/land/").collect())
+    assert names == sorted(["a.parquet", "_b.parquet", ".c.parquet", "zero.parquet", "name with space .parquet"])
+    assert [r.file_name for r in source_files(listing, "hdfs://nn:9000/land/legacy").collect()] == ["l.parquet"]
+    assert listing_root(listing.filter(F.lit(False))) == "/"

@@ -58,12 +58,14 @@ def _normalize_dir(directory: str) -> str:
 
 
 def listing_root(listing: DataFrame) -> str:
-    """The listed folder: the shallowest parent folder among the entries."""
+    """The listed folder: the shallowest parent folder among the entries.
+
+    An empty listing has no folder; "/" is returned, under which it lists
+    nothing.
+    """
     folder = _folder(F.col("path"))
     row = listing.select(folder.alias("f")).agg(F.min_by("f", F.length("f")).alias("root")).first()
-    if row is None or row["root"] is None:
-        raise ValueError("empty listing")
-    return row["root"]
+    return "/" if row is None or row["root"] is None else row["root"]
 
 
 def source_files(listing: DataFrame, directory: str, suffix: str = DATA_SUFFIX) -> DataFrame:
