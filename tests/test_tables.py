@@ -116,3 +116,41 @@ def test_text_times_conflict_with_timestamps(spark, sf001):
     both = scan_merged_schema(spark, *paths[:2])
     assert both.count() == spark.read.parquet(paths[0]).count() + spark.read.parquet(paths[1]).count()
     assert len({c.lower() for c in both.columns}) == len(both.columns) == 21
+
+
+def test_clustered_fact_is_balanced_contiguous_and_splits_hot_keys(spark, tmp):
+    from tripmart.operators import star
+    from tripmart.sources.tables import sink_clustered_fact
+
+    # A made-up day of trips where one pickup second holds half of all trips.
+    hot = spark.range(6000).select(F.lit("2024-01-05 08:00:00").cast("timestamp").alias("pickup_datetime"))
+    rest = spark.range(6000).select((F.lit(1_704_441_600) + F.col("id") * 7).cast("timestamp").alias("pickup_datetime"))
+    trips = hot.unionByName(rest).unionByName(spark.range(50).select(F.lit(None).cast("timestamp").alias("pickup_datetime")))
+    trips = trips.select(
+        "pickup_datetime",
+        (F.rand(3) * 20).alias("trip_distance"),
+        F.lit(1.0).alias("trip_duration_minutes"),
+        F.lit(5.0).alias("fare_amount"),
+        F.lit(1.0).alias("cost_per_mile"),
+    )
+    trips.write.parquet(f"{tmp}/trips")
+    trips = spark.read.parquet(f"{tmp}/trips")
+    time_keys, time_dim, distance_dim = star.keyed_dimensions(trips)
+    fact = star.clustered_fact_table(trips, time_keys, distance_dim, rows_per_file=1000)
+    sink_clustered_fact(fact, f"{tmp}/fact")
+    stored = spark.read.parquet(f"{tmp}/fact")
+    assert stored.count() == 12050 and stored.select(F.count_distinct("trip_id")).first()[0] == 12050
+    files = (
+        stored.groupBy(F.col("_metadata.file_path"))
+        .agg(F.min("time_id").alias("lo"), F.max("time_id").alias("hi"), F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    assert len(files) >= 12 and max(f.n for f in files) <= 1100
+    spans = sorted((f.lo if f.lo is not None else 0, f.hi if f.hi is not None else 0) for f in files)
+    for a, b in zip(spans, spans[1:]):
+        assert a[1] <= b[0]
+    hot_id = time_dim.filter(F.col("pickup_datetime") == F.lit("2024-01-05 08:00:00").cast("timestamp")).first().time_id
+    assert sum(1 for f in files if f.lo == hot_id == f.hi) >= 5
+    unclustered = star.fact_table(trips, time_dim, distance_dim)
+    cols = ["time_id", "distance_id", "trip_distance"]
+    assert stored.select(cols).exceptAll(unclustered.select(cols)).count() == 0

@@ -53,7 +53,7 @@ class DimensionKeys:
 
 
 def distinct_keys(trips: DataFrame) -> DimensionKeys:
-    """Distinct ``pickup_datetime`` and ``trip_distance`` in one scan.
+    """Distinct ``pickup_datetime`` (with its trip count) and ``trip_distance`` in one scan.
 
     Nulls form one group each; 0.0 and -0.0 are one distance (shown as 0.0)
     and all NaN are one. The result is stored under the checkpoint folder,
@@ -61,11 +61,11 @@ def distinct_keys(trips: DataFrame) -> DimensionKeys:
     """
     both = (
         trips.groupingSets([["pickup_datetime"], ["trip_distance"]], "pickup_datetime", "trip_distance")
-        .agg(F.grouping_id().alias("_set"))
+        .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("trips"))
     )
     both = materialize(both, "dimension-keys")
     return DimensionKeys(
-        pickup_times=both.filter(F.col("_set") == 1).select("pickup_datetime"),
+        pickup_times=both.filter(F.col("_set") == 1).select("pickup_datetime", "trips"),
         distances=both.filter(F.col("_set") == 2).select("trip_distance"),
     )
 
@@ -81,8 +81,13 @@ def distinct_distances(trips: DataFrame) -> DataFrame:
 
 
 def time_surrogate_key(pickup_times: DataFrame) -> DataFrame:
-    """``(pickup_datetime, time_id)``: 1..N ascending, null first."""
-    return dense_ordered_key(pickup_times, "pickup_datetime", "time_id")
+    """``(pickup_datetime, time_id)``: 1..N ascending, null first.
+
+    When ``pickup_times`` carries a ``trips`` count, the result also has
+    ``trips_before``, the trips of all earlier pickup times.
+    """
+    weight = "trips" if "trips" in pickup_times.columns else None
+    return dense_ordered_key(pickup_times, "pickup_datetime", "time_id", weight_col=weight)
 
 
 def distance_surrogate_key(distances: DataFrame) -> DataFrame:
@@ -125,10 +130,22 @@ def distance_dimension(trips: DataFrame) -> DataFrame:
 
 def dimensions(trips: DataFrame, weekend_days=C.WEEKEND_DAYS) -> tuple[DataFrame, DataFrame]:
     """Both dimensions from one scan of ``trips``."""
+    _, time_dim, distance_dim = keyed_dimensions(trips, weekend_days)
+    return time_dim, distance_dim
+
+
+def keyed_dimensions(trips: DataFrame, weekend_days=C.WEEKEND_DAYS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(time_keys, time_dimension, distance_dimension)`` from one scan of ``trips``.
+
+    ``time_keys`` is ``(pickup_datetime, trips, time_id, trips_before)``: the
+    time key with how many trips each pickup time has and how many come
+    before it, which :func:`clustered_fact_table` uses to lay out files.
+    """
     keys = distinct_keys(trips)
-    time_dim = time_dimension_from_keys(time_surrogate_key(keys.pickup_times), weekend_days)
+    time_keys = time_surrogate_key(keys.pickup_times)
+    time_dim = time_dimension_from_keys(time_keys, weekend_days)
     distance_dim = distance_dimension_from_keys(distance_surrogate_key(keys.distances))
-    return time_dim, distance_dim
+    return time_keys, time_dim, distance_dim
 
 
 def lookup_time_key(trips: DataFrame, time_dim: DataFrame) -> DataFrame:
@@ -163,6 +180,53 @@ def fact_table(trips: DataFrame, time_dim: DataFrame, distance_dim: DataFrame) -
     return facts.select(*FACT_COLUMNS)
 
 
+DEFAULT_FACT_ROWS_PER_FILE = 4_000_000
+
+
+def clustered_fact_table(
+    trips: DataFrame,
+    time_keys: DataFrame,
+    distance_dim: DataFrame,
+    rows_per_file: int = DEFAULT_FACT_ROWS_PER_FILE,
+) -> DataFrame:
+    """The fact table laid out for writing: each partition a contiguous ``time_id`` range.
+
+    ``time_keys`` comes from :func:`keyed_dimensions`. Every pickup time owns
+    the slice ``[trips_before, trips_before + trips)`` of all trips in key
+    order; cutting that line into ``ceil(total / rows_per_file)`` equal parts
+    gives each row its partition directly (``repartitionById``), so there is
+    no sampling pass over the joined facts. Each row takes a hashed place
+    within its pickup time's slice, so a pickup time holding more trips than
+    one file spans several partitions and no file grows with a hot key. Rows are sorted by ``(time_id, trip_id)``
+    within each partition. Null pickups (no ``time_id``) sort first.
+    """
+    stats = time_keys.agg(
+        F.sum("trips").alias("total"),
+        F.sum(F.when(F.col("pickup_datetime").isNull(), F.col("trips"))).alias("null_pickups"),
+    ).first()
+    total, null_pickups = int(stats["total"] or 0), int(stats["null_pickups"] or 0)
+    files = max(1, -(-total // rows_per_file))
+    measures = ("pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_mile")
+    facts = with_trip_id(trips.select(*measures))
+    facts = facts.join(time_keys.select("pickup_datetime", "time_id", "trips", "trips_before"), "pickup_datetime", "left")
+    facts = lookup_distance_key(facts, distance_dim)
+    facts = facts.withColumns(
+        {
+            "_before": F.coalesce(F.col("trips_before"), F.lit(0)).cast("long"),
+            "_weight": F.coalesce(F.col("trips"), F.lit(null_pickups)).cast("long"),
+        }
+    )
+    if total == 0:
+        part = F.lit(0)
+    else:
+        # Each row takes a hashed place inside its pickup time's slice of the
+        # line; the part holding that place is exact integer arithmetic.
+        facts = facts.withColumn("_place", F.col("_before") + F.pmod(F.xxhash64("trip_id"), F.col("_weight")))
+        part = F.expr(f"(_place * {files}) div {total}")
+    laid_out = facts.repartitionById(files, part.cast("int")).sortWithinPartitions("time_id", "trip_id")
+    return laid_out.select(*FACT_COLUMNS)
+
+
 def star_schema(trips: DataFrame, weekend_days=C.WEEKEND_DAYS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(time_dimension, distance_dimension, fact_table)`` of ``trips``."""
     time_dim, distance_dim = dimensions(trips, weekend_days)

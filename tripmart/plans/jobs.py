@@ -23,6 +23,7 @@ from tripmart.sources.tables import (
     scan_partitioned,
     sink_date_partitioned,
     sink_dimension,
+    sink_clustered_fact,
     sink_fact,
 )
 
@@ -109,13 +110,18 @@ def rebuild_star_schema(
     ``trips`` must be read from files (the fact's ``trip_id`` is assigned on
     that scan). Returns the fact table as written.
     """
-    time_dim, distance_dim = star.dimensions(trips, weekend_days)
+    time_keys, time_dim, distance_dim = star.keyed_dimensions(trips, weekend_days)
     sink_dimension(time_dim, out.time_dimension)
     sink_dimension(distance_dim, out.distance_dimension)
-    written_time = spark.read.schema(time_dim.schema).parquet(out.time_dimension)
     written_distance = spark.read.schema(distance_dim.schema).parquet(out.distance_dimension)
-    fact = star.fact_table(trips, written_time, written_distance)
-    sink_fact(fact, out.fact_table, partition_by=fact_partition_by)
+    if fact_partition_by is None:
+        # Keys come from the same stored ranking the written time dimension was derived from.
+        fact = star.clustered_fact_table(trips, time_keys, written_distance)
+        sink_clustered_fact(fact, out.fact_table)
+    else:
+        written_time = spark.read.schema(time_dim.schema).parquet(out.time_dimension)
+        fact = star.fact_table(trips, written_time, written_distance)
+        sink_fact(fact, out.fact_table, partition_by=fact_partition_by)
     return spark.read.schema(fact.schema).parquet(out.fact_table).select(*star.FACT_COLUMNS)
 
 

@@ -19,8 +19,8 @@ from tripmart.sources.tables import (
     folder_file_stats,
     scan_partitioned,
     sink_date_partitioned,
+    sink_clustered_fact,
     sink_dimension,
-    sink_fact,
 )
 
 
@@ -54,8 +54,10 @@ def time_dimension_read_back(spark: SparkSession, folder: str) -> DataFrame:
 def fact_read_back(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table written in time-key clustered files and read back."""
     out = scratch_path(spark, "fact_table")
-    fact = star.star_schema(_clean(spark, folder))[2]
-    sink_fact(fact, out)
+    trips = _clean(spark, folder)
+    time_keys, _, distance_dim = star.keyed_dimensions(trips)
+    fact = star.clustered_fact_table(trips, time_keys, distance_dim)
+    sink_clustered_fact(fact, out)
     return spark.read.schema(fact.schema).parquet(out).select(*star.FACT_COLUMNS)
 
 

@@ -103,7 +103,9 @@ def sink_fact(
 ) -> None:
     """Replace the fact table, its files clustered by ``cluster_col``.
 
-    By default the rows are range-partitioned on ``(cluster_col, tie_col)``
+    For a fact table built here, :func:`sink_clustered_fact` with
+    :func:`tripmart.operators.star.clustered_fact_table` gives the same layout
+    without a sampling pass. For any other input, the rows are range-partitioned on ``(cluster_col, tie_col)``
     and sorted within each file, so each file holds a contiguous range of
     keys, readers can skip files by min/max statistics, and a key shared by
     many rows is still spread over several files. ``partition_by`` writes one
@@ -120,6 +122,15 @@ def sink_fact(
     writer.parquet(path)
 
 
+def sink_clustered_fact(df: DataFrame, path: str) -> None:
+    """Replace the fact table with ``df`` as it is partitioned, one file per partition.
+
+    For a fact table already laid out by
+    :func:`tripmart.operators.star.clustered_fact_table`.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 def folder_file_stats(spark: SparkSession, path: str, partition_col: str = "pickup_date") -> DataFrame:
     """Per partition folder: row_count, file_count and max_file_rows.
 
