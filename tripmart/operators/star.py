@@ -130,7 +130,9 @@ def distance_dimension(trips: DataFrame) -> DataFrame:
 
 def dimensions(trips: DataFrame, weekend_days=C.WEEKEND_DAYS) -> tuple[DataFrame, DataFrame]:
     """Both dimensions from one scan of ``trips``."""
-    _, time_dim, distance_dim = keyed_dimensions(trips, weekend_days)
+    keys = distinct_keys(trips)
+    time_dim = time_dimension_from_keys(time_surrogate_key(keys.pickup_times.select("pickup_datetime")), weekend_days)
+    distance_dim = distance_dimension_from_keys(distance_surrogate_key(keys.distances))
     return time_dim, distance_dim
 
 

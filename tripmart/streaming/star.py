@@ -2,10 +2,12 @@
 
 Keys are ranks over every trip seen so far, so one earlier pickup shifts
 all later keys: each micro-batch appends its cleaned trips to the processed
-table (as :func:`tripmart.streaming.clean.append_batch` does, so a replayed
-batch replaces its own rows) and then rebuilds both dimensions and the fact
-table together from all processed trips; the rebuild replaces the star
-tables whole. Larger triggers (more files per batch) mean fewer rebuilds.
+table and then rebuilds both dimensions and the fact table together from all
+processed trips. Each batch writes its trips into a folder named after the
+batch id, replacing that folder, so a batch replayed after a restart
+overwrites its own rows instead of adding them twice; the rebuild replaces
+the star tables whole. Larger triggers (more files per batch) mean fewer
+rebuilds.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.trips import clean_trips
 from tripmart.plans.jobs import StarPaths, rebuild_star_schema
-from tripmart.streaming.clean import append_batch, processed_trips
+from tripmart.streaming.clean import BATCH_COLUMN, processed_trips
 
 
 def start_star_stream(
@@ -32,7 +34,7 @@ def start_star_stream(
     """Start the stream; with ``available_now`` it stops once every file is in."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, processed_path)
+        batch.write.mode("overwrite").parquet(f"{processed_path}/{BATCH_COLUMN}={batch_id}")
         rebuild_star_schema(spark, processed_trips(spark, processed_path), out)
 
     reader = spark.readStream.schema(raw_schema)
