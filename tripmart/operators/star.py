@@ -144,7 +144,8 @@ def keyed_dimensions(trips: DataFrame, weekend_days=C.WEEKEND_DAYS) -> tuple[Dat
     before it, which :func:`clustered_fact_table` uses to lay out files.
     """
     keys = distinct_keys(trips)
-    time_keys = time_surrogate_key(keys.pickup_times)
+    # Stored once: the time dimension, the layout totals and the fact join all read it.
+    time_keys = materialize(time_surrogate_key(keys.pickup_times), "time-keys")
     time_dim = time_dimension_from_keys(time_keys, weekend_days)
     distance_dim = distance_dimension_from_keys(distance_surrogate_key(keys.distances))
     return time_keys, time_dim, distance_dim
