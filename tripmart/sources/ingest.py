@@ -24,7 +24,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,11 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("total_files", T.LongType(), False),
     ]
 )
+# Up to this many new files a run counts their rows while writing them; beyond
+# it, one count expression per file would grow too large and the written
+# partitions are counted from their footers instead.
+OBSERVED_FILES = 64
+
 LANDED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType(), False), T.StructField("landed_rows", T.LongType(), False)]
 )
@@ -159,15 +165,31 @@ def land_files(spark: SparkSession, catalog, run: IngestRun, raw_path: str) -> D
     make_dirs(spark, raw_path)
     if not run.new_files:
         return spark.createDataFrame([], LANDED_SCHEMA)
+    names = [f.file_name for f in run.new_files]
     rows = catalog.rows(run.new_files)
-    if rows is not None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SOURCE_FILE)
-            .parquet(raw_path)
+    if rows is None:
+        return spark.createDataFrame([(n, 0) for n in names], LANDED_SCHEMA)
+    observed = Observation("landed_rows") if len(names) <= OBSERVED_FILES else None
+    if observed is not None:
+        # Rows per file counted while they are written: no second read. The
+        # observation sits in the final write stage, whose task updates Spark
+        # applies once per task even when tasks are retried.
+        rows = rows.observe(
+            observed, *[F.count_if(F.col(SOURCE_FILE) == F.lit(n)).alias(f"file_{i}") for i, n in enumerate(names)]
         )
-    return landed_counts(spark, raw_path, [f.file_name for f in run.new_files])
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SOURCE_FILE)
+        .parquet(raw_path)
+    )
+    if observed is None:
+        return landed_counts(spark, raw_path, names)
+    try:
+        metrics = observed.get
+    except Py4JJavaError:  # no task ran: nothing was written
+        metrics = {}
+    return spark.createDataFrame([(n, int(metrics.get(f"file_{i}") or 0)) for i, n in enumerate(names)], LANDED_SCHEMA)
 
 
 def landed_counts(spark: SparkSession, raw_path: str, names: list[str]) -> DataFrame:
