@@ -7,7 +7,6 @@ return what they read back, so the layouts can be inspected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.operators import star
 from tripmart.operators.trips import PROCESSED_COLUMNS, PROCESSED_SCHEMA, clean_trips
