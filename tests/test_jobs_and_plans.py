@@ -92,3 +92,12 @@ def test_star_plans_use_no_python(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
     assert "Window" not in time_dim._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+
+
+def test_fact_layout_has_no_sampling_exchange(spark, sf001):
+    trips = clean_trips(read_table(spark, sf001, TRIP_RECORDS))
+    time_keys, _, distance_dim = star.keyed_dimensions(trips)
+    fact = star.clustered_fact_table(trips, time_keys, distance_dim)
+    plan = fact._jdf.queryExecution().executedPlan().toString().lower()
+    assert "rangepartitioning" not in plan and "python" not in plan
+    assert fact.count() == trips.count()
