@@ -36,9 +36,15 @@ def footer_row_count(data: bytes) -> tuple[bool, int | None, str | None]:
         return False, None, f"unreadable footer: {type(err).__name__}: {err}"
 
 
-def _check_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _check_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        verdicts = [footer_row_count(bytes(c) if c is not None else None) for c in pdf["content"]]
+        verdicts = []
+        for size, head, tail in zip(pdf["size"], pdf["head"], pdf["tail"]):
+            if size is None or size < 12:
+                verdicts.append((False, None, f"too short for a Parquet file: {0 if size is None else int(size)} bytes"))
+            else:
+                # The magic bytes up front, then the footer with its length and magic.
+                verdicts.append(footer_row_count(bytes(head) + bytes(tail)))
         yield pd.DataFrame(
             {
                 "path": pdf["path"],
@@ -52,11 +58,27 @@ def _check_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def validate_contents(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """One verdict row per file whose bytes are in ``content_col``.
 
-    ``files`` has the shape of Spark's ``binaryFile`` source.
+    ``files`` has the shape of Spark's ``binaryFile`` source. Only the first
+    four bytes and the footer (found from the length stored in the last eight
+    bytes) are cut out on the JVM side and sent to Python, so memory per file
+    is bounded by its footer, not its size.
     """
-    return files.select(F.col(path_col).alias("path"), F.col(content_col).alias("content")).mapInPandas(
-        _check_contents, REPORT_SCHEMA
+    content = F.col(content_col)
+    size = F.length(content)
+
+    def byte(offset_from_end: int):
+        return F.conv(F.hex(F.substring(content, size - offset_from_end + 1, 1)), 16, 10).cast("long")
+
+    # The footer length is stored little-endian in the four bytes before the final magic.
+    footer_len = byte(8) + byte(7) * 256 + byte(6) * 65536 + byte(5) * 16777216
+    start = F.greatest(F.lit(5), size - F.lit(8) - footer_len + F.lit(1)).cast("int")
+    slices = files.select(
+        F.col(path_col).alias("path"),
+        size.alias("size"),
+        F.substring(content, 1, 4).alias("head"),
+        F.when(size >= 12, F.substring(content, start, (size - start + 1).cast("int"))).alias("tail"),
     )
+    return slices.mapInPandas(_check_slices, REPORT_SCHEMA)
 
 
 def _footer_of_path(path: str) -> tuple[bool, int | None, str | None]:
