@@ -101,3 +101,16 @@ def test_fact_layout_has_no_sampling_exchange(spark, sf001):
     plan = fact._jdf.queryExecution().executedPlan().toString().lower()
     assert "rangepartitioning" not in plan and "python" not in plan
     assert fact.count() == trips.count()
+
+
+def test_single_shuffle_fact_shuffles_trips_once(spark, sf001):
+    trips = clean_trips(read_table(spark, sf001, TRIP_RECORDS))
+    time_keys, _, distance_dim = star.keyed_dimensions(trips)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fact = star.single_shuffle_fact_table(trips, time_keys, distance_dim, rows_per_file=1000)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("shufflepartitionidpassthrough") == 1
+    assert "hashpartitioning(pickup_datetime" not in plan and "rangepartitioning" not in plan.lower()

@@ -117,14 +117,16 @@ def test_text_times_conflict_with_timestamps(spark, sf001):
     assert len({c.lower() for c in both.columns}) == len(both.columns) == 21
 
 
-def test_clustered_fact_is_balanced_contiguous_and_splits_hot_keys(spark, tmp):
+@pytest.mark.parametrize("layout", ["clustered_fact_table", "single_shuffle_fact_table"])
+def test_fact_layout_is_balanced_contiguous_and_splits_hot_keys(spark, tmp, layout):
     from tripmart.operators import star
     from tripmart.sources.tables import sink_clustered_fact
 
     # A made-up day of trips where one pickup second holds half of all trips.
     hot = spark.range(6000).select(F.lit("2024-01-05 08:00:00").cast("timestamp").alias("pickup_datetime"))
     rest = spark.range(6000).select((F.lit(1_704_441_600) + F.col("id") * 7).cast("timestamp").alias("pickup_datetime"))
-    trips = hot.unionByName(rest).unionByName(spark.range(50).select(F.lit(None).cast("timestamp").alias("pickup_datetime")))
+    nulls = spark.range(1500).select(F.lit(None).cast("timestamp").alias("pickup_datetime"))
+    trips = hot.unionByName(rest).unionByName(nulls)
     trips = trips.select(
         "pickup_datetime",
         (F.rand(3) * 20).alias("trip_distance"),
@@ -135,10 +137,10 @@ def test_clustered_fact_is_balanced_contiguous_and_splits_hot_keys(spark, tmp):
     trips.write.parquet(f"{tmp}/trips")
     trips = spark.read.parquet(f"{tmp}/trips")
     time_keys, time_dim, distance_dim = star.keyed_dimensions(trips)
-    fact = star.clustered_fact_table(trips, time_keys, distance_dim, rows_per_file=1000)
+    fact = getattr(star, layout)(trips, time_keys, distance_dim, rows_per_file=1000)
     sink_clustered_fact(fact, f"{tmp}/fact")
     stored = spark.read.parquet(f"{tmp}/fact")
-    assert stored.count() == 12050 and stored.select(F.count_distinct("trip_id")).first()[0] == 12050
+    assert stored.count() == 13500 and stored.select(F.count_distinct("trip_id")).first()[0] == 13500
     files = (
         stored.groupBy(F.col("_metadata.file_path"))
         .agg(F.min("time_id").alias("lo"), F.max("time_id").alias("hi"), F.count(F.lit(1)).alias("n"))
@@ -153,3 +155,5 @@ def test_clustered_fact_is_balanced_contiguous_and_splits_hot_keys(spark, tmp):
     unclustered = star.fact_table(trips, time_dim, distance_dim)
     cols = ["time_id", "distance_id", "trip_distance"]
     assert stored.select(cols).exceptAll(unclustered.select(cols)).count() == 0
+    assert unclustered.select(cols).exceptAll(stored.select(cols)).count() == 0
+    assert stored.filter(F.col("time_id").isNull()).count() == 1500

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import columns as C
@@ -234,3 +234,100 @@ def star_schema(trips: DataFrame, weekend_days=C.WEEKEND_DAYS) -> tuple[DataFram
     """``(time_dimension, distance_dimension, fact_table)`` of ``trips``."""
     time_dim, distance_dim = dimensions(trips, weekend_days)
     return time_dim, distance_dim, fact_table(trips, time_dim, distance_dim)
+
+
+def single_shuffle_fact_table(
+    trips: DataFrame,
+    time_keys: DataFrame,
+    distance_dim: DataFrame,
+    rows_per_file: int = DEFAULT_FACT_ROWS_PER_FILE,
+) -> DataFrame:
+    """The laid-out fact table with one shuffle of the trips and no time-key join.
+
+    Same layout as :func:`clustered_fact_table`, but each trip's part comes
+    from its pickup value alone. Non-hot pickup times belong wholly to the
+    part where their slice of the trip line starts, and a binary search over
+    the first pickup time of each part (one cut per part, JVM-side) finds it.
+    Hot pickup times, whose slice covers several parts, are spread by a
+    hashed place within the slice; only they are looked up, in a table of at
+    most one row per part. After the single shuffle onto parts, ``time_id``
+    is the key of the part's first pickup time present plus the dense rank of
+    the pickup within the part. That first key is one of at most two
+    candidates per part, looked up in a table of at most two rows per part.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    stats = time_keys.agg(F.sum("trips").alias("total")).first()
+    total = int(stats["total"] or 0)
+    files = max(1, -(-total // rows_per_file))
+    measures = ("pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_mile")
+    facts = with_trip_id(trips.select(*measures))
+    if total == 0:
+        return fact_table(trips, time_keys, distance_dim)
+
+    spans = time_keys.select(
+        "pickup_datetime",
+        "time_id",
+        "trips_before",
+        "trips",
+        F.expr(f"(trips_before * {files}) div {total}").alias("first_part"),
+        F.expr(f"((trips_before + trips - 1) * {files}) div {total}").alias("last_part"),
+    )
+    micros = F.unix_micros(F.col("pickup_datetime")).cast("double")
+    # First pickup of every part that some key starts in: the binary-search cuts (one per part at most).
+    starts = spans.groupBy("first_part").agg(
+        F.min_by("pickup_datetime", "time_id").alias("pickup_datetime"), F.min("time_id").alias("time_id")
+    )
+    cuts = sorted(
+        (r["first_part"], r["m"]) for r in starts.select("first_part", F.unix_micros("pickup_datetime").alias("m")).collect()
+    )
+    parts_by_bucket = [cuts[0][0]] + [p for p, _ in cuts[1:]]
+    splits = [float("-inf")] + [float(m) for _, m in cuts[1:]] + [float("inf")]
+    # Keys whose slice covers more than one part: at most one per part.
+    hot = spans.filter(F.col("last_part") > F.col("first_part")).select(
+        F.col("pickup_datetime").alias("_hot_pickup"), F.col("trips_before").alias("_hot_before"), F.col("trips").alias("_hot_trips")
+    )
+    facts = facts.join(F.broadcast(hot), facts["pickup_datetime"].eqNullSafe(hot["_hot_pickup"]), "left")
+    if len(splits) > 2:
+        facts = facts.withColumn("_v", F.coalesce(micros, F.lit(float("-inf"))))
+        facts = Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket", handleInvalid="keep").transform(facts)
+        bucket_part = F.element_at(F.array(*[F.lit(p) for p in parts_by_bucket]), F.col("_bucket").cast("int") + 1)
+    else:
+        bucket_part = F.lit(parts_by_bucket[0])
+    place = F.col("_hot_before") + F.pmod(F.xxhash64("trip_id"), F.col("_hot_trips"))
+    facts = facts.withColumn("_place", place)
+    part = F.when(F.col("_hot_trips").isNotNull(), F.expr(f"(_place * {files}) div {total}")).otherwise(bucket_part)
+    part = part.cast("int")
+    facts = facts.withColumn("_part", part).repartitionById(files, "_part")
+
+    # Candidates for the first key present in each part: the first key starting there,
+    # and a hot key reaching into it from an earlier part.
+    first_starting = starts.select(F.col("first_part").alias("_part"), F.col("pickup_datetime").alias("_first"), "time_id")
+    reaching = spans.filter(F.col("last_part") > F.col("first_part")).select(
+        F.explode(F.sequence(F.col("first_part") + 1, F.col("last_part"))).alias("_part"),
+        F.col("pickup_datetime").alias("_first"),
+        "time_id",
+    )
+    candidates = first_starting.unionByName(reaching).withColumnRenamed("time_id", "_first_id")
+
+    in_part = Window.partitionBy("_part")
+    ordered = Window.partitionBy("_part").orderBy(F.col("pickup_datetime").asc_nulls_first())
+    facts = facts.withColumns(
+        {
+            "_first": F.when(
+                F.max(F.col("pickup_datetime").isNull().cast("int")).over(in_part) == 1, F.lit(None)
+            ).otherwise(F.min("pickup_datetime").over(in_part)),
+            "_rank": F.dense_rank().over(ordered),
+        }
+    )
+    facts = facts.join(
+        F.broadcast(candidates),
+        (facts["_part"] == candidates["_part"]) & facts["_first"].eqNullSafe(candidates["_first"]),
+        "left",
+    ).drop(candidates["_part"], candidates["_first"])
+    facts = facts.withColumn(
+        "time_id",
+        F.when(F.col("pickup_datetime").isNull(), F.lit(None)).otherwise(F.col("_first_id") + F.col("_rank") - 1).cast("int"),
+    )
+    facts = lookup_distance_key(facts, distance_dim)
+    return facts.sortWithinPartitions("time_id", "trip_id").select(*FACT_COLUMNS)

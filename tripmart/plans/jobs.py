@@ -116,7 +116,7 @@ def rebuild_star_schema(
     written_distance = spark.read.schema(distance_dim.schema).parquet(out.distance_dimension)
     if fact_partition_by is None:
         # Keys come from the same stored ranking the written time dimension was derived from.
-        fact = star.clustered_fact_table(trips, time_keys, written_distance)
+        fact = star.single_shuffle_fact_table(trips, time_keys, written_distance)
         sink_clustered_fact(fact, out.fact_table)
     else:
         written_time = spark.read.schema(time_dim.schema).parquet(out.time_dimension)

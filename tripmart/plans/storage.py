@@ -55,7 +55,7 @@ def fact_read_back(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "fact_table")
     trips = _clean(spark, folder)
     time_keys, _, distance_dim = star.keyed_dimensions(trips)
-    fact = star.clustered_fact_table(trips, time_keys, distance_dim)
+    fact = star.single_shuffle_fact_table(trips, time_keys, distance_dim)
     sink_clustered_fact(fact, out)
     return spark.read.schema(fact.schema).parquet(out).select(*star.FACT_COLUMNS)
 
