@@ -183,7 +183,9 @@ def fact_table(trips: DataFrame, time_dim: DataFrame, distance_dim: DataFrame) -
     return facts.select(*FACT_COLUMNS)
 
 
-DEFAULT_FACT_ROWS_PER_FILE = 4_000_000
+# About 0.5-1 GB Parquet files: at 10^12 trips that is ~31,000 files, so the
+# layout shuffle, the cut list and the candidate tables stay moderate.
+DEFAULT_FACT_ROWS_PER_FILE = 32_000_000
 
 
 def clustered_fact_table(
@@ -257,13 +259,12 @@ def single_shuffle_fact_table(
     """
     from pyspark.ml.feature import Bucketizer
 
-    stats = time_keys.agg(F.sum("trips").alias("total")).first()
-    total = int(stats["total"] or 0)
-    files = max(1, -(-total // rows_per_file))
-    measures = ("pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_mile")
-    facts = with_trip_id(trips.select(*measures))
+    total = int(time_keys.agg(F.sum("trips")).first()[0] or 0)
     if total == 0:
         return fact_table(trips, time_keys, distance_dim)
+    files = -(-total // rows_per_file)
+    measures = ("pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_mile")
+    facts = with_trip_id(trips.select(*measures))
 
     spans = time_keys.select(
         "pickup_datetime",
@@ -278,14 +279,15 @@ def single_shuffle_fact_table(
     starts = spans.groupBy("first_part").agg(
         F.min_by("pickup_datetime", "time_id").alias("pickup_datetime"), F.min("time_id").alias("time_id")
     )
-    cuts = sorted(
-        (r["first_part"], r["m"]) for r in starts.select("first_part", F.unix_micros("pickup_datetime").alias("m")).collect()
-    )
+    cut_rows = starts.select("first_part", F.unix_micros("pickup_datetime").alias("m")).collect()
+    cuts = sorted((r["first_part"], r["m"]) for r in cut_rows)
     parts_by_bucket = [cuts[0][0]] + [p for p, _ in cuts[1:]]
     splits = [float("-inf")] + [float(m) for _, m in cuts[1:]] + [float("inf")]
     # Keys whose slice covers more than one part: at most one per part.
     hot = spans.filter(F.col("last_part") > F.col("first_part")).select(
-        F.col("pickup_datetime").alias("_hot_pickup"), F.col("trips_before").alias("_hot_before"), F.col("trips").alias("_hot_trips")
+        F.col("pickup_datetime").alias("_hot_pickup"),
+        F.col("trips_before").alias("_hot_before"),
+        F.col("trips").alias("_hot_trips"),
     )
     facts = facts.join(F.broadcast(hot), facts["pickup_datetime"].eqNullSafe(hot["_hot_pickup"]), "left")
     if len(splits) > 2:
