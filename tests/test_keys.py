@@ -32,3 +32,17 @@ def test_skewed_bucket_is_spread(spark):
     df = spark.range(20000).select((F.lit(1_700_000_000) + F.col("id") % 5000 + F.when(F.col("id") < 15000, 0).otherwise(F.col("id") * 100)).cast("timestamp").alias("t")).distinct()
     keyed = dense_ordered_key(df, "t", "k", num_ranges=8)
     assert keyed.agg(F.min("k"), F.max("k"), F.count_distinct("k")).first() == (1, df.count(), df.count())
+
+
+@pytest.mark.parametrize("ranges", [1, 4, 11])
+def test_weighted_running_totals(spark, ranges):
+    rng = random.Random(ranges)
+    rows = [(float(v), rng.randint(1, 50)) for v in range(0, 4000, 3)] + [(None, 7)]
+    df = spark.createDataFrame(rows, "v double, w long").repartition(5)
+    got = dense_ordered_key(df, "v", "k", num_ranges=ranges, weight_col="w")
+    expected = df.withColumn(
+        "w_before",
+        F.coalesce(F.sum("w").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    assert got.select("v", "w", "w_before").exceptAll(expected.select("v", "w", "w_before")).count() == 0
+    assert got.count() == len(rows)
