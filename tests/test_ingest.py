@@ -16,6 +16,7 @@ from tripmart.sources import ingest
 from tripmart.sources.files import DirectoryCatalog
 
 
+# Made up for the test: trips on a regular minute grid with cycling distances and fares.
 def _trip_file(path: Path, n: int, start: int = 0, extra_column: bool = False) -> None:
     base = dt.datetime(2024, 1, 1)
     cols = {

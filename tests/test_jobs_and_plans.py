@@ -15,6 +15,7 @@ from tripmart.plans.warehouse import TRIP_RECORDS, read_table
 from tripmart.sources.files import DirectoryCatalog
 
 
+# Made up for the test: trips on a regular minute grid with cycling distances and fares.
 def _write_trips(path, n, start):
     base = dt.datetime(2024, 1, 1)
     pq.write_table(

@@ -20,6 +20,7 @@ from tripmart.streaming.star import start_star_stream
 RAW = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, fare_amount double"
 
 
+# Made up for the test: trips on a regular minute grid with cycling distances and fares.
 def _file(folder, name, n, start, late=False):
     base = dt.datetime(2023, 10, 1) if late else dt.datetime(2024, 1, 1)
     pq.write_table(
