@@ -225,7 +225,8 @@ def record_names(spark: SparkSession, run: IngestRun, ledger_path: str) -> None:
     if not run.new_files:
         return
     rows = spark.createDataFrame([(f.file_name, run.run_id) for f in run.new_files], LEDGER_SCHEMA)
-    append_ledger(spark, rows, ledger_path)
+    # One file per run: the run's names are few, and the ledger is read every run.
+    append_ledger(spark, rows.coalesce(1), ledger_path)
 
 
 def log_run(spark: SparkSession, run: IngestRun, runs_path: str) -> None:
@@ -233,7 +234,7 @@ def log_run(spark: SparkSession, run: IngestRun, runs_path: str) -> None:
     record = spark.createDataFrame(
         [(run.run_seq, run.run_id, run.run_at, len(run.new_files), run.total_files)], RUNS_SCHEMA
     )
-    record.write.mode("append").parquet(runs_path)
+    record.coalesce(1).write.mode("append").parquet(runs_path)
 
 
 def incremental_ingest(
