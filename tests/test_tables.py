@@ -157,3 +157,13 @@ def test_fact_layout_is_balanced_contiguous_and_splits_hot_keys(spark, tmp, layo
     assert stored.select(cols).exceptAll(unclustered.select(cols)).count() == 0
     assert unclustered.select(cols).exceptAll(stored.select(cols)).count() == 0
     assert stored.filter(F.col("time_id").isNull()).count() == 1500
+
+
+def test_fact_layout_needs_weighted_keys(spark, sf001):
+    from tripmart.operators import star
+    from tripmart.operators.trips import clean_trips
+
+    trips = clean_trips(spark.read.parquet(f"{sf001}/trip_records.parquet"))
+    time_dim, distance_dim = star.dimensions(trips)
+    with pytest.raises(ValueError, match="keyed_dimensions"):
+        star.single_shuffle_fact_table(trips, time_dim, distance_dim)

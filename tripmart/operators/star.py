@@ -188,6 +188,12 @@ def fact_table(trips: DataFrame, time_dim: DataFrame, distance_dim: DataFrame) -
 DEFAULT_FACT_ROWS_PER_FILE = 32_000_000
 
 
+def _require_weighted(time_keys: DataFrame) -> None:
+    missing = {"pickup_datetime", "time_id", "trips", "trips_before"} - set(time_keys.columns)
+    if missing:
+        raise ValueError(f"time_keys needs the trip counts from keyed_dimensions; missing {sorted(missing)}")
+
+
 def clustered_fact_table(
     trips: DataFrame,
     time_keys: DataFrame,
@@ -205,6 +211,7 @@ def clustered_fact_table(
     one file spans several partitions and no file grows with a hot key. Rows are sorted by ``(time_id, trip_id)``
     within each partition. Null pickups (no ``time_id``) sort first.
     """
+    _require_weighted(time_keys)
     stats = time_keys.agg(
         F.sum("trips").alias("total"),
         F.sum(F.when(F.col("pickup_datetime").isNull(), F.col("trips"))).alias("null_pickups"),
@@ -259,6 +266,7 @@ def single_shuffle_fact_table(
     """
     from pyspark.ml.feature import Bucketizer
 
+    _require_weighted(time_keys)
     total = int(time_keys.agg(F.sum("trips")).first()[0] or 0)
     if total == 0:
         return fact_table(trips, time_keys, distance_dim)
