@@ -85,6 +85,7 @@ def star_schema_job(
     fact_partition_by: str | None = None,
     weekend_days=C.WEEKEND_DAYS,
     processed_schema: T.StructType | str | None = None,
+    fact_rows_per_file: int = star.DEFAULT_FACT_ROWS_PER_FILE,
 ) -> DataFrame:
     """Processed trips to the time and distance dimensions and the fact table.
 
@@ -95,7 +96,7 @@ def star_schema_job(
     Returns the fact table as written.
     """
     trips = scan_partitioned(spark, processed_path, processed_schema, empty_schema=PROCESSED_SCHEMA)
-    return rebuild_star_schema(spark, trips, out, fact_partition_by, weekend_days)
+    return rebuild_star_schema(spark, trips, out, fact_partition_by, weekend_days, fact_rows_per_file)
 
 
 def rebuild_star_schema(
@@ -104,6 +105,7 @@ def rebuild_star_schema(
     out: StarPaths,
     fact_partition_by: str | None = None,
     weekend_days=C.WEEKEND_DAYS,
+    fact_rows_per_file: int = star.DEFAULT_FACT_ROWS_PER_FILE,
 ) -> DataFrame:
     """Write both dimensions, then the fact table joined to them as written.
 
@@ -116,7 +118,7 @@ def rebuild_star_schema(
     written_distance = spark.read.schema(distance_dim.schema).parquet(out.distance_dimension)
     if fact_partition_by is None:
         # Keys come from the same stored ranking the written time dimension was derived from.
-        fact = star.single_shuffle_fact_table(trips, time_keys, written_distance)
+        fact = star.single_shuffle_fact_table(trips, time_keys, written_distance, fact_rows_per_file)
         sink_clustered_fact(fact, out.fact_table)
     else:
         written_time = spark.read.schema(time_dim.schema).parquet(out.time_dimension)
