@@ -74,3 +74,10 @@ def test_run_replay_is_cumulative(spark, sf001):
     names, rows = duckdb_rows(load("replayed_runs"), sf001)
     totals = [r[names.index("total_files")] for r in sorted(rows)]
     assert totals == sorted(totals)
+
+
+@pytest.mark.parametrize("query", [storage.fact_read_back, storage.modelled_fact_table], ids=lambda f: f.__name__)
+def test_laid_out_fact_on_odd_tables(spark, odd, query):
+    fact = query(spark, odd)
+    n = assert_matches_sql(fact.select(MEASURES), load("trip_fact_measures"), odd)
+    assert fact.select(F.count_distinct("trip_id")).first()[0] == n
