@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.columns import word_count
 from tripmart.llm.mixing import planned_copies
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
+from tripmart.llm.quality import COUNTS, fit_quality_model, quality_struct
 from tripmart.plans.warehouse import read_table
 
 
@@ -42,3 +43,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.transform("spans", lambda s: s["score"]).alias("scores"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document, whether it breaks the fixed limits and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality_model(docs, read_table(spark, folder, "labels"))
+    measured = docs.select("doc_id", quality_struct(docs["text"], model).alias("s"))
+    return measured.select("doc_id", *[f"s.{c}" for c in COUNTS], "s.base_failed", "s.kept", "s.score")
