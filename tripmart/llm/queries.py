@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.bpe import decoded, encoded, read_vocabulary
 from tripmart.llm.columns import word_count
 from tripmart.llm.mixing import planned_copies
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
@@ -51,3 +52,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality_model(docs, read_table(spark, folder, "labels"))
     measured = docs.select("doc_id", quality_struct(docs["text"], model).alias("s"))
     return measured.select("doc_id", *[f"s.{c}" for c in COUNTS], "s.base_failed", "s.kept", "s.score")
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Number and digest of the tokens of every document, and a digest of the text they decode to.
+
+    ``vocabulary_file`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    source = read_vocabulary(vocabulary_file)
+    docs = read_table(spark, folder, "documents")
+    tokens = docs.select("doc_id", encoded(docs["text"], source).alias("ids"))
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded(F.col("ids"), source), 256).alias("decoded_sha256"),
+    )
