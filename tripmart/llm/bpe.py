@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from tripmart.llm.columns import text_or_empty
 
 #: Pieces whose tokens a task remembers; beyond it, it starts anew. Results don't depend on it.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Pieces merged together, and rows of text encoded together; they bound a task's memory.
-MERGED, ROWS = 100_000, 4000
+MERGED, ROWS = 50_000, 1000
 
 
 def byte_letters() -> list[str]:
