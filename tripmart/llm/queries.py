@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.bpe import decoded, encoded, read_vocabulary
 from tripmart.llm.columns import word_count
+from tripmart.llm.language import fit_language_field, predicted_language
 from tripmart.llm.mixing import planned_copies
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
 from tripmart.llm.quality import COUNTS, fit_quality_model, quality_struct
 from tripmart.plans.warehouse import read_table
 
 
+def part_of(parts: int) -> Column:
+    """A fixed part of the documents, from 0 on, by the CRC-32 of their id as text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's size and target."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -68,3 +74,12 @@ def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decoded(F.col("ids"), source), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those with a known one."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = part_of(4) == 2
+    model = fit_language_field(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), predicted_language(docs["text"], model).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
