@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.bpe import decoded, encoded, read_vocabulary
 from tripmart.llm.columns import word_count
 from tripmart.llm.language import fit_language_field, predicted_language
+from tripmart.llm.language_model import score_texts
 from tripmart.llm.mixing import planned_copies
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
 from tripmart.llm.quality import COUNTS, fit_quality_model, quality_struct
@@ -83,3 +84,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_language_field(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), predicted_language(docs["text"], model).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    return score_texts(read_table(spark, folder, "documents"), part_of(7) == 2)
