@@ -164,10 +164,16 @@ def fit_field(texts: list[str], languages: list[str], run: int = 16, words: int
     return model
 
 
-def fit_language_field(docs: DataFrame, sample_rows: int = 2000) -> LanguageField:
-    """A field fitted to at most ``sample_rows`` of ``docs`` with text and ``lang``, those with the smallest hash of their text."""
-    known = docs.where("lang is not null and text is not null").select("text", "lang")
-    rows = known.orderBy(F.xxhash64("text"), "lang").limit(sample_rows).collect()
+def fit_language_field(docs: DataFrame, sample_texts: int = 2000) -> LanguageField:
+    """A field fitted to at most ``sample_texts`` different texts with a ``lang``, those with the smallest hash.
+
+    Only hashes are compared to find them, so few texts reach the driver. A
+    text with several languages counts for the first in order.
+    """
+    known = docs.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    last = known.select("hash").distinct().orderBy("hash").limit(sample_texts).agg(F.max("hash")).first()[0]
+    chosen = known.where(F.col("hash") <= F.lit(last)).groupBy("text").agg(F.min("lang").alias("lang"))
+    rows = chosen.orderBy("text").collect()
     return fit_field([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
