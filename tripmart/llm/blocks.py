@@ -105,6 +105,22 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
+CODEC = pa.Codec("zstd", 1)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The array's bytes, compressed; all first bytes of its items, then all second ones, and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + CODEC.compress(planes, asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The array that :func:`packed` got."""
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(CODEC.decompress(data[8:], size, asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def text_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """The texts of an Arrow column, in order and whole; nulls count as empty."""
     if isinstance(texts, pa.ChunkedArray):

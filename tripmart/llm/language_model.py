@@ -24,14 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.llm.blocks import U64, mixed, text_blocks
+from tripmart.llm.blocks import U64, mixed, packed, text_blocks, unpacked
 from tripmart.llm.columns import text_or_empty
 from tripmart.llm.ngram_trie import PairTrie
 from tripmart.session import materialize
 
 END = mixed(np.array([0x656E64], U64))[0]
 #: Bytes of text in a block.
-MODEL_BLOCK = 16_000_000
+MODEL_BLOCK = 8_000_000
 
 
 def numbered_tokens(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,9 +63,9 @@ def pair_hashes(pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def split_by_range(hashes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts hashes of one range together, and where each range begins and ends."""
+    """An order by range and then by the upper half of the hash, and where each range begins and ends."""
     part = (hashes & U64(0xFFFFFFFF)) % U64(ranges)
-    order = np.argsort(part.astype(np.uint16) if ranges < 65536 else part, kind="stable")
+    order = np.argsort(part << U64(32) | hashes >> U64(32))
     return order, np.searchsorted(part[order], np.arange(ranges + 1, dtype=U64))
 
 
@@ -88,19 +88,19 @@ def listed_blocks(docs: DataFrame, ranges: int) -> DataFrame:
         counts = np.bincount(numbers[training], minlength=len(words)).astype(np.uint32)
         pair_counts = np.bincount(pair_of[training], minlength=len(pairs)).astype(np.uint32)
         yield {
-            "block": name, "part": -1, "vocabulary": words.tobytes(), "tokens": numbers.tobytes(),
-            "sizes": sizes.astype(np.int64).tobytes(), "doc_ids": ids.to_pylist(), "held_out": held.tolist(),
+            "block": name, "part": -1, "vocabulary": packed(words), "tokens": packed(numbers),
+            "sizes": packed(sizes.astype(np.int64)), "doc_ids": ids.to_pylist(), "held_out": held.tolist(),
         }
         order, cuts = split_by_range(words, ranges)
         hashes = pair_hashes(pairs, words)
         pair_order, pair_cuts = split_by_range(hashes, ranges)
-        # The range fixes some of the low bits; the upper half tells pairs in it apart.
+        # The range fixes some of the low bits; the upper half tells pairs in it apart. In order, steps are small.
         upper = (hashes >> U64(32)).astype(np.uint32)
         for r in range(ranges):
             own, own_pairs = order[cuts[r] : cuts[r + 1]], pair_order[pair_cuts[r] : pair_cuts[r + 1]]
             yield {
-                "block": name, "part": r, "words": words[own].tobytes(), "word_counts": counts[own].tobytes(),
-                "pairs": upper[own_pairs].tobytes(), "pair_counts": pair_counts[own_pairs].tobytes(),
+                "block": name, "part": r, "words": packed(words[own]), "word_counts": packed(counts[own]),
+                "pairs": packed(np.diff(upper[own_pairs], prepend=np.uint32(0))), "pair_counts": packed(pair_counts[own_pairs]),
             }
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,15 +131,15 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.n
 
 def answer_blocks(lists: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of the words and pairs that each block lists in one range."""
-    of = lambda column, kind: [np.frombuffer(x, kind) for x in lists[column]]
+    of = lambda column, kind: [unpacked(x, kind) for x in lists[column]]
     words, distinct = _summed(of("words", U64), of("word_counts", np.uint32))
-    pairs, _ = _summed(of("pairs", np.uint32), of("pair_counts", np.uint32))
+    pairs, _ = _summed([np.cumsum(x, dtype=np.uint32) for x in of("pairs", np.uint32)], of("pair_counts", np.uint32))
     return pd.DataFrame(
         {
             "block": lists["block"],
             "part": lists["part"],
-            "words": [x.tobytes() for x in words],
-            "pairs": [x.tobytes() for x in pairs],
+            "words": [packed(x) for x in words],
+            "pairs": [packed(x) for x in pairs],
             "tokens": distinct.sum(),
             "distinct": (distinct > 0).sum(),
         }
@@ -181,14 +181,14 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = 200.0, ranges:
 
     def score_block(texts: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         text, counted = texts.iloc[0], counted.sort_values("part")
-        words, numbers = np.frombuffer(text["vocabulary"], U64), np.frombuffer(text["tokens"], np.uint32)
-        sizes = np.frombuffer(text["sizes"], np.int64)
+        words, numbers = unpacked(text["vocabulary"], U64), unpacked(text["tokens"], np.uint32)
+        sizes = unpacked(text["sizes"], np.int64)
         keys = pair_keys(numbers, words)
         pairs = np.unique(keys)
 
         def in_place(column: str, hashes: np.ndarray) -> np.ndarray:
             out = np.empty(len(hashes), np.int64)
-            out[split_by_range(hashes, ranges)[0]] = np.frombuffer(b"".join(counted[column]), np.int64)
+            out[split_by_range(hashes, ranges)[0]] = np.concatenate([unpacked(x, np.int64) for x in counted[column]])
             return out
 
         counts = in_place("words", words)
