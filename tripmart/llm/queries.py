@@ -10,6 +10,7 @@ from tripmart.llm.columns import word_count
 from tripmart.llm.language import fit_language_field, predicted_language
 from tripmart.llm.language_model import score_texts
 from tripmart.llm.mixing import planned_copies
+from tripmart.llm.near_duplicates import near_duplicate_classes
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
 from tripmart.llm.quality import COUNTS, fit_quality_model, quality_struct
 from tripmart.plans.warehouse import read_table
@@ -89,3 +90,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, learned from six sevenths of them."""
     return score_texts(read_table(spark, folder, "documents"), part_of(7) == 2)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document and how many different texts are similar to its own."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
