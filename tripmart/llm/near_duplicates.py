@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.blocks import U64, TextBlock, packed, shingles, text_blocks, unpacked
-from tripmart.llm.columns import text_or_empty
+from tripmart.llm.columns import text_or_empty, unused_names
 from tripmart.llm.components import connected_components
 from tripmart.session import materialize
 
@@ -54,7 +54,7 @@ def text_shingles(block: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray]
     extra = [shingles(hashes[ends[i] - sizes[i] : ends[i]], sizes[i])[0] for i in short]
     found, of = np.concatenate([runs[inside], np.array(extra, U64)]), np.concatenate([text[: len(runs)][inside], short])
     order = np.argsort(of, kind="stable")
-    return (found[order] >> U64(32)).astype(np.uint32), np.bincount(of, minlength=len(block)).astype(np.int64)
+    return found[order], np.bincount(of, minlength=len(block)).astype(np.int64)
 
 
 def minhash(text: Column, words: int = 5) -> Column:
@@ -65,6 +65,7 @@ def minhash(text: Column, words: int = 5) -> Column:
             out: list[bytes | None] = []
             for block in text_blocks(texts):
                 hashes, sizes = text_shingles(block, words)
+                hashes = (hashes >> U64(32)).astype(np.uint32)
                 full = np.flatnonzero(sizes)
                 values = np.empty((VALUES, len(full)), np.uint32)
                 starts = (np.cumsum(sizes) - sizes)[full]
@@ -88,7 +89,7 @@ def shingle_set(text: Column, words: int = 5) -> Column:
             out = []
             for block in text_blocks(texts):
                 hashes, sizes = text_shingles(block, words)
-                parts = np.split(hashes, np.cumsum(sizes)[:-1])
+                parts = np.split((hashes >> U64(32)).astype(np.uint32), np.cumsum(sizes)[:-1])
                 out += [packed(np.diff(np.unique(p), prepend=np.uint32(0))) for p in parts]
             yield pa.array(out, pa.binary())
 
@@ -204,13 +205,14 @@ def near_links(texts: DataFrame, signed: DataFrame, threshold: float, tolerance:
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5, words: int = 5) -> DataFrame:
-    """``doc_id, text_id, class_id, n_copies, n_links`` for each row of ``docs``.
+    """``doc_id, text_id, root, class_id, n_copies, n_links`` for each row of ``docs``.
 
     ``class_id`` is the smallest ``doc_id`` of all texts that hang together by
     links, ``n_copies`` the number of rows with the same text and ``n_links``
     the number of different texts similar to it. Null counts as an empty text;
     texts without a word are only ever in a class with equal ones. ``text_id``
-    is a 64-bit hash of the text.
+    is a 64-bit hash of the text and ``root`` the smallest one of the class,
+    which tells classes apart even if all their documents lack an id.
     """
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     signed = materialize(texts.select("doc_id", "node", minhash(F.col("text"), words).alias("values")), "signatures")
@@ -222,7 +224,22 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
     placed = nodes.join(roots, "node", "left").join(counts, "node", "left")
     placed = materialize(placed.withColumn("root", F.coalesce("root", "node")), "classes")
     classes = placed.groupBy("root").agg(F.min("first").alias("class_id"))
-    known = placed.join(classes, "root").select("node", "class_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    known = placed.join(classes, "root").select("node", "root", "class_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return signed.select("doc_id", "node").join(known, "node").withColumnRenamed("node", "text_id").select(
-        "doc_id", "text_id", "class_id", "n_copies", "n_links"
+        "doc_id", "text_id", "root", "class_id", "n_copies", "n_links"
     )
+
+
+def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The row of ``docs`` with the smallest ``doc_id`` (null last) of each near-duplicate class, unchanged.
+
+    Rows that repeat both id and text are one document, of which one row stays.
+    """
+    classes = near_duplicate_classes(docs, threshold)
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_id")
+    doc, text, own = unused_names(docs, "_doc", "_text", "_own")
+    first = classes.groupBy("root").agg(F.min(place).alias("first"))
+    first = materialize(first.select(F.col("first.doc_id").alias(doc), F.col("first.text_id").alias(text)), "kept-documents")
+    keyed = docs.withColumn(own, F.xxhash64(text_or_empty("text")))
+    kept = keyed.join(first, keyed["doc_id"].eqNullSafe(first[doc]) & (keyed[own] == first[text]), "left_semi")
+    return kept.dropDuplicates(["doc_id", own]).drop(own)

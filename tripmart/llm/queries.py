@@ -9,6 +9,7 @@ from tripmart.llm.bpe import decoded, encoded, read_vocabulary
 from tripmart.llm.columns import word_count
 from tripmart.llm.language import fit_language_field, predicted_language
 from tripmart.llm.language_model import score_texts
+from tripmart.llm.line_dedup import drop_repeated_lines
 from tripmart.llm.mixing import planned_copies
 from tripmart.llm.near_duplicates import near_duplicate_classes
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
@@ -94,4 +95,11 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and how many different texts are similar to its own."""
-    return near_duplicate_classes(read_table(spark, folder, "documents"))
+    found = near_duplicate_classes(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines every document has and loses, and a digest of the text that is left."""
+    left = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
