@@ -76,96 +76,147 @@ def ordered_sets(lines: TextBlock, rarity: np.ndarray, words: int) -> tuple[np.n
     return tokens[new], np.bincount(line[new], minlength=len(lines))
 
 
-def listed_lines(docs: DataFrame, rarity: np.ndarray, threshold: float, words: int, ranges: int) -> DataFrame:
-    """A row for each line that has a word, with its set's id; and rows with the index, one a block and range."""
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType)])
-    schema = schema.add("text_id", "long").add("line", "long").add("node", "long")
-    for name in ("tokens", "nodes", "places", "sizes"):
-        schema = schema.add(name, "binary")
-    schema = schema.add("part", "long")
-
-    def rows_of(batch: pa.RecordBatch, block: TextBlock, first: int) -> Iterator[list]:
-        lines, text, number = line_block(block)
+def line_nodes(lines: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lines with a word, an id for the shingles of each, and the shingles and sizes of all lines.
+
+    Lines with the same shingles in any order have the same id.
+    """
+    tokens, sizes = text_shingles(lines, words)
+    full = np.flatnonzero(sizes)
+    if not len(full):
+        return full, np.zeros(0, np.int64), tokens, sizes
+    sums = np.add.reduceat(mixed(tokens), (np.cumsum(sizes) - sizes)[full])
+    return full, mixed(sums + sizes[full].astype(U64)).view(np.int64), tokens, sizes
+
+
+def line_places(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, text_id, line, node`` for every line that has a word."""
+    schema = T.StructType([docs.schema["doc_id"]]).add("text_id", "long").add("line", "long").add("node", "long")
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for block in text_blocks(batch.column("text")):
+                lines, text, number = line_block(block)
+                full, nodes, _, _ = line_nodes(lines, words)
+                at = pa.array(first + text[full])
+                first += len(block)
+                columns = [batch.column("doc_id").take(at), batch.column("text_id").take(at), pa.array(number[full]), pa.array(nodes)]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return docs.select("doc_id", "text_id", "text").mapInArrow(places, schema)
+
+
+def line_index(docs: DataFrame, rarity: np.ndarray, threshold: float, words: int, ranges: int) -> DataFrame:
+    """The first shingles of each line as packed arrays, a row for each block of texts and range of hashes."""
+
+    def rows_of(block: TextBlock) -> list[pa.Array]:
+        lines, _, _ = line_block(block)
+        full, nodes, _, _ = line_nodes(lines, words)
         tokens, sizes = ordered_sets(lines, rarity, words)
-        full = np.flatnonzero(sizes)
-        if not len(full):
-            return
         starts = (np.cumsum(sizes) - sizes)[full]
-        nodes = mixed(np.add.reduceat(mixed(tokens), starts) + sizes[full].astype(U64)).view(np.int64)
-        at = pa.array(first + text[full])
-        none = [pa.nulls(len(full), pa.binary())] * 4
-        yield [batch.column("doc_id").take(at), batch.column("text_id").take(at), pa.array(number[full]), pa.array(nodes), *none, pa.nulls(len(full), pa.int64())]
-
         distinct, which = np.unique(nodes, return_index=True)
         n = sizes[full][which]
         prefix = n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1
         place = np.arange(prefix.sum()) - np.repeat(np.cumsum(prefix) - prefix, prefix)
         chosen = tokens[np.repeat(starts[which], prefix) + place]
         part = ((chosen & U64(0xFFFFFFFF)) % U64(ranges)).astype(np.int64)
-        order = np.lexsort((chosen, part))
+        # Within a range the upper half is enough: a chance match costs a comparison, no more.
+        upper = (chosen >> U64(32)).astype(np.uint32)
+        order = np.argsort(part.astype(U64) << U64(32) | upper)
         node, size = np.repeat(distinct, prefix), np.repeat(n, prefix)
         cuts = np.searchsorted(part[order], np.arange(ranges + 1))
         own = [order[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
-        index = [
-            [packed(np.diff(chosen[o], prepend=U64(0))) for o in own],
+        columns = [
+            [packed(np.diff(upper[o], prepend=np.uint32(0))) for o in own],
             [packed(node[o]) for o in own],
             [packed(place[o].astype(np.uint32)) for o in own],
             [packed(size[o].astype(np.uint32)) for o in own],
         ]
-        empty = [pa.nulls(len(own), batch.schema.field("doc_id").type), *[pa.nulls(len(own), pa.int64())] * 3]
-        yield [*empty, *[pa.array(c, pa.binary()) for c in index], pa.array(part[[o[0] for o in own]])]
+        return [pa.array([part[o[0]] for o in own], pa.int64()), *[pa.array(c, pa.binary()) for c in columns]]
+
+    names = ["part", "tokens", "nodes", "places", "sizes"]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = 0
             for block in text_blocks(batch.column("text"), most=8_000_000):
-                for columns in rows_of(batch, block, first):
-                    yield pa.RecordBatch.from_arrays(columns, schema.names)
-                first += len(block)
+                yield pa.RecordBatch.from_arrays(rows_of(block), names)
 
-    return docs.mapInArrow(listed, schema)
+    return docs.select("text").mapInArrow(listed, "part long, tokens binary, nodes binary, places binary, sizes binary")
 
 
-def shared_tokens(index: pd.DataFrame) -> pd.DataFrame:
+def shared_tokens(index: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """The entries of one range whose shingle is indexed for several different lines."""
     of = lambda column, kind: np.concatenate([unpacked(x, kind) for x in index[column]])
-    tokens = np.concatenate([np.cumsum(unpacked(x, U64), dtype=U64) for x in index["tokens"]])
+    tokens = np.concatenate([np.cumsum(unpacked(x, np.uint32), dtype=np.uint32) for x in index["tokens"]])
     nodes, places, sizes = of("nodes", np.int64), of("places", np.uint32), of("sizes", np.uint32)
     order = np.lexsort((nodes, tokens))
     tokens, nodes = tokens[order], nodes[order]
     new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (nodes[1:] != nodes[:-1])
     order, tokens, nodes = order[new], tokens[new], nodes[new]
+    # Of those, only lines with another of fitting length beside them.
+    by_size = np.lexsort((sizes[order], tokens))
+    order, tokens, nodes = order[by_size], tokens[by_size], nodes[by_size]
+    size = sizes[order]
+    fits = np.zeros(len(tokens) + 1, bool)
+    fits[1:-1] = (tokens[1:] == tokens[:-1]) & (size[:-1] >= threshold * size[1:] - 1e-9)
+    kept = fits[1:] | fits[:-1]
+    order, tokens, nodes = order[kept], tokens[kept], nodes[kept]
     _, group, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    kept = counts[group] > 1
-    order = order[kept]
     return pd.DataFrame(
         {
-            "token": tokens[kept].view(np.int64),
-            "node": nodes[kept],
+            "token": tokens.astype(np.int64),
+            "node": nodes,
             "place": places[order].astype(np.int64),
             "size": sizes[order].astype(np.int64),
-            "together": counts[group][kept],
+            "together": counts[group],
         }
     )
 
 
-def line_sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
-    """``node, shingles`` for ``needed``: lines by ``doc_id, text_id, line`` with their ``node``."""
-    wanted = needed.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("line", "node")).alias("wanted"))
-    keys = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_id"] == wanted["text_id"])
-    found = docs.join(wanted, keys).select("text", F.col("wanted.line").alias("lines"), F.col("wanted.node").alias("nodes"))
+def node_filter(nodes: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``2**bits`` entries with the top bits of every ``node`` set."""
+    chunk = 16
+
+    def mark(rows: pd.DataFrame) -> pd.DataFrame:
+        flags = np.zeros(1 << chunk, bool)
+        flags[rows["entry"].to_numpy() & ((1 << chunk) - 1)] = True
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "flags": [np.packbits(flags).tobytes()]})
+
+    entry = F.shiftrightunsigned("node", 64 - bits)
+    marked = nodes.select(entry.alias("entry")).distinct().withColumn("chunk", F.shiftright("entry", chunk))
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    for row in marked.groupBy("chunk").applyInPandas(mark, "chunk long, flags binary").collect():
+        at = row["chunk"] << chunk >> 3
+        out[at : at + (1 << chunk) // 8] = np.frombuffer(row["flags"], np.uint8)
+    return out
+
+
+def line_sets(docs: DataFrame, nodes: DataFrame, words: int, bits: int) -> DataFrame:
+    """``node, shingles`` for each of ``nodes``.
+
+    The texts are read once more and stay where they are; a bitmap of fixed size
+    tells which of their lines may be asked for.
+    """
+    asked = node_filter(nodes, bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, lines, nodes in zip(*[c.to_pylist() for c in batch.columns]):
-                split = text.split("\n")
-                (block,) = text_blocks(pa.array([split[i] for i in lines]), most=1 << 60)
-                tokens, sizes = text_shingles(block, words)
-                sets = [packed(np.diff(np.unique(t), prepend=U64(0))) for t in np.split(tokens, np.cumsum(sizes)[:-1])]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
+            for block in text_blocks(batch.column("text")):
+                lines, _, _ = line_block(block)
+                full, found, tokens, sizes = line_nodes(lines, words)
+                entry = (found.view(U64) >> U64(64 - bits)).astype(np.int64)
+                chosen = np.flatnonzero(asked[entry >> 3] >> (7 - (entry & 7)).astype(np.uint8) & 1)
+                chosen = chosen[np.unique(found[chosen], return_index=True)[1]]
+                ends = np.cumsum(sizes)[full[chosen]]
+                # The index has matched the upper halves, so these tell apart what is equal there.
+                lower = (tokens & U64(0xFFFFFFFF)).astype(np.uint32)
+                sets = [np.unique(lower[e - n : e]).tobytes() for e, n in zip(ends, sizes[full[chosen]])]
+                yield pa.RecordBatch.from_arrays([pa.array(found[chosen]), pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    return found.mapInArrow(cut, "node long, shingles binary").dropDuplicates(["node"])
+    found = docs.select("text").mapInArrow(cut, "node long, shingles binary")
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def later_matches(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -176,12 +227,13 @@ def later_matches(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """
     members = members.sort_values(["missing", "doc_key", "text_id", "line"], kind="stable", ignore_index=True)
     gone = np.zeros(len(members), bool)
+    every = [np.frombuffer(x, np.uint32) for x in members["shingles"]]
+    columns = [members[c].to_numpy() for c in ("size", "place", "own")]
     for (_, low, high), of in members.groupby(["token", "low", "high"]).indices.items():
-        rows = members.iloc[of]
-        sets = [np.cumsum(unpacked(x, U64), dtype=U64) for x in rows["shingles"]]
-        size, place, own = (rows[c].to_numpy() for c in ("size", "place", "own"))
-        open_ = np.ones(len(rows), bool)
-        for i in range(len(rows) - 1):
+        sets = [every[i] for i in of]
+        size, place, own = (c[of] for c in columns)
+        open_ = np.ones(len(of), bool)
+        for i in range(len(of) - 1):
             later = slice(i + 1, None)
             # If this is the first shingle that both have, the overlap is in what follows it.
             room = np.minimum(size[i] - place[i], size[later] - place[later])
@@ -196,20 +248,20 @@ def later_matches(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"node": members["node"].to_numpy()[gone]})
 
 
-def kept_lines(docs: DataFrame, threshold: float, words: int) -> DataFrame:
+def kept_lines(docs: DataFrame, threshold: float, words: int, filter_bits: int) -> DataFrame:
     """``doc_id, text_id, kept``: the numbers of the lines that stay, for texts that keep any."""
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rarity = np.argsort(np.argsort(shingle_counts(docs, words), kind="stable")).astype(np.uint16)
-    listed = materialize(listed_lines(docs, rarity, threshold, words, ranges), "lines")
-    lines = listed.where("part is null").select("doc_id", "text_id", "line", "node")
     place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_id", "line")
-    firsts = materialize(lines.groupBy("node").agg(F.min(place).alias("first")), "first-lines").select("node", "first.*")
+    firsts = line_places(docs, words).groupBy("node").agg(F.min(place).alias("first"))
+    firsts = materialize(firsts.select("node", "first.*"), "first-lines")
 
-    index = listed.where("part is not null").select("part", "tokens", "nodes", "places", "sizes")
+    index = line_index(docs, rarity, threshold, words, ranges)
     fields = "token long, node long, place long, size long, together long"
-    shared = materialize(index.groupBy("part").applyInPandas(shared_tokens, fields), "shared-shingles")
-    needed = materialize(firsts.join(shared.select("node").distinct(), "node"), "compared-lines")
-    sets = line_sets(docs, needed, words)
+    shared = materialize(index.groupBy("part").applyInPandas(lambda rows: shared_tokens(rows, threshold), fields), "shared-shingles")
+    nodes = materialize(shared.select("node").distinct(), "compared-lines")
+    sets = line_sets(docs, nodes, words, filter_bits)
+    needed = firsts.join(nodes, "node")
     key = F.coalesce("doc_id", F.lit("0").cast(docs.schema["doc_id"].dataType)).alias("doc_key")
     full = needed.select("node", "missing", key, "text_id", "line").join(sets, "node")
 
@@ -223,7 +275,7 @@ def kept_lines(docs: DataFrame, threshold: float, words: int) -> DataFrame:
     return kept.groupBy("doc_id", "text_id").agg(F.collect_list("line").alias("kept"))
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5, filter_bits: int = 24) -> DataFrame:
     """``docs`` with the lines that match an earlier one taken out of ``text``, and a last column ``lines``.
 
     Earlier means a smaller ``doc_id`` (null last), or the same document and a
@@ -232,11 +284,15 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, words: int = 5)
     with a word; lines without one stay. A null text becomes an empty one. Rows
     equal in id and text count as one document and keep the same lines. A
     column of ``docs`` called ``lines`` is replaced.
+
+    ``filter_bits`` sizes the bitmap that picks the lines to compare, 2 MB by
+    default. Raise it with the input: one that is too small lets more lines
+    through than needed.
     """
     docs = docs.drop("lines")
     text_id, other_id, other_doc, kept = unused_names(docs, "_text", "_other", "_doc", "_kept")
     text = text_or_empty("text")
-    found = kept_lines(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_id")), threshold, words)
+    found = kept_lines(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_id")), threshold, words, filter_bits)
     found = found.select(F.col("doc_id").alias(other_doc), F.col("text_id").alias(other_id), F.col("kept").alias(kept))
     keyed = docs.withColumn("text", text).withColumn(text_id, F.xxhash64("text"))
     joined = keyed.join(found, keyed["doc_id"].eqNullSafe(found[other_doc]) & (keyed[text_id] == found[other_id]), "left")
