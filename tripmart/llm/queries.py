@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.bpe import decoded, encoded, read_vocabulary
 from tripmart.llm.columns import word_count
+from tripmart.llm.fingerprints import edited_fingerprints, likeness
 from tripmart.llm.language import fit_language_field, predicted_language
 from tripmart.llm.language_model import score_texts
 from tripmart.llm.line_dedup import drop_repeated_lines
@@ -103,3 +104,21 @@ def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines every document has and loses, and a digest of the text that is left."""
     left = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, and how alike they and the next document are."""
+    found = edited_fingerprints(read_table(spark, folder, "documents"))
+
+    def written(name: str) -> Column:
+        return F.array_join(F.transform(name, lambda v: F.lpad(F.hex(v), 8, "0")), "").alias(name)
+
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        written("fingerprint"),
+        written("edited_fingerprint"),
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
