@@ -15,6 +15,7 @@ from tripmart.llm.mixing import planned_copies
 from tripmart.llm.near_duplicates import near_duplicate_classes
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
 from tripmart.llm.quality import COUNTS, fit_quality_model, quality_struct
+from tripmart.llm.repeats import drop_repeated_passages
 from tripmart.plans.warehouse import read_table
 
 
@@ -122,3 +123,9 @@ def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to passages of earlier ones, and a digest of the bytes that are left."""
+    left = drop_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
