@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.sources import ingest
-from tripmart.sources.files import DirectoryCatalog
+from tripmart.sources.files import DirectoryCatalog, SourceFile
 
 
 # Made up for the test: trips on a regular minute grid with cycling distances and fares.
@@ -151,3 +151,14 @@ def test_stored_listings_select_direct_data_files(spark):
     assert names == sorted(["a.parquet", "_b.parquet", ".c.parquet", "zero.parquet", "name with space .parquet"])
     assert [r.file_name for r in source_files(listing, "hdfs://nn:9000/land/legacy").collect()] == ["l.parquet"]
     assert listing_root(listing.filter(F.lit(False))) == "/"
+
+
+def test_names_with_pattern_characters_land_their_own_rows(spark, tmp_path):
+    """Trip files made up for the test, named as patterns that would match one another."""
+    names = ["t1.parquet", "t*.parquet", "t?.parquet", "t[1].parquet", "t{1}.parquet", "_T.parquet"]
+    for i, name in enumerate(names):
+        pq.write_table(pa.table({"Airport_fee" if name[0] == "_" else "airport_fee": [float(i)] * (i + 1)}), tmp_path / name)
+    listed = {r["path"].rsplit("/", 1)[1]: r for r in DirectoryCatalog(spark, str(tmp_path)).listing().collect()}
+    files = [SourceFile(path=listed[n]["path"], file_name=n, length=listed[n]["length"]) for n in names]
+    rows = DirectoryCatalog(spark, str(tmp_path), schema="airport_fee double").rows(files).collect()
+    assert sorted((r["source_file"], r["airport_fee"]) for r in rows) == sorted((n, float(i)) for i, n in enumerate(names) for _ in range(i + 1))

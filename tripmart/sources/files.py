@@ -110,7 +110,7 @@ class DirectoryCatalog:
         hidden = [f for f in with_bytes if _hidden(f.file_name)]
         parts = []
         if visible:
-            df = scan_merged_schema(self.spark, *[f.path for f in visible], schema=self.schema)
+            df = scan_merged_schema(self.spark, *[_literal(f.path) for f in visible], schema=self.schema)
             # Spark reports file paths URL-encoded; map them back to the listed names.
             jvm = self.spark.sparkContext._jvm
             names = self.spark.createDataFrame(
@@ -130,6 +130,11 @@ class DirectoryCatalog:
         return out
 
 
+def _literal(path: str) -> str:
+    """The path with every character escaped that Spark would read as part of a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
@@ -171,12 +176,13 @@ def read_with_arrow(
             for path, name in zip(batch.column("path").to_pylist(), batch.column("file_name").to_pylist()):
                 fs, inner = pafs.FileSystem.from_uri(_arrow_path(path))
                 for chunk in pq.ParquetFile(inner, filesystem=fs).iter_batches():
+                    own = {n.lower(): n for n in chunk.schema.names}
                     cols = []
                     for field in target:
                         if field.name == SOURCE_FILE:
                             cols.append(pa.array([name] * chunk.num_rows, pa.string()))
-                        elif field.name in chunk.schema.names:
-                            cols.append(chunk.column(field.name).cast(field.type))
+                        elif field.name.lower() in own:
+                            cols.append(chunk.column(own[field.name.lower()]).cast(field.type))
                         else:
                             cols.append(pa.nulls(chunk.num_rows, field.type))
                     yield pa.RecordBatch.from_arrays(cols, schema=target)
