@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import bpe
 from tripmart.llm.boosting import fit_trees
-from tripmart.llm.fingerprints import edited_fingerprints
+from tripmart.llm.fingerprints import edited_fingerprints, likeness, with_fingerprint
 from tripmart.llm.language import fit_field, predicted_language
 from tripmart.llm.language_model import score_texts
 from tripmart.llm.line_dedup import drop_repeated_lines
@@ -181,3 +181,15 @@ def test_edited_text(docs):
         n = len(text) // 3
         assert hashlib.sha256(got[i]["edited"].encode()).digest() == hashlib.sha256((text[: len(text) - n] + other[:n]).encode()).digest()
     assert got[1]["fingerprint"] == got[3]["fingerprint"]
+
+
+def test_fingerprints_tell_order_and_repeats(spark):
+    a, b = words(6, 300), words(7, 300)
+    pairs = [(a, a), (f"{a} {b}", f"{b} {a}"), (a, b), ("same " * 40, "same " * 400), ("", " "), ("one", "one"), ("one two", "one three"), (a, a + " end")]
+    table = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pairs)], "i int, x string, y string")
+    table = with_fingerprint(with_fingerprint(table, "x", "fx"), "y", "fy")
+    got = [r["near"] for r in table.select("i", likeness("fx", "fy").alias("near")).orderBy("i").collect()]
+    assert [got[i] for i in (0, 4, 5, 6)] == [1, 1, 1, 0]
+    # The same words in another order are less alike, though they share all but a few k-mers.
+    assert 0.2 < got[1] < 0.8
+    assert got[2] < 0.1 and got[3] < 0.5 and got[7] > 0.9
