@@ -78,6 +78,14 @@ def test_near_copies_share_a_class_and_one_stays(docs):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 6, 7, 8, 9, 10]
 
 
+def test_pairs_just_at_the_threshold_are_linked(spark):
+    # Each two share 80 of 100 shingles. The first two pairs agree in none of the first 16 bands, the others in unusually few values.
+    long = [words(seed, 104) for seed in (4241, 9959, 2287, 38782)]
+    rows = [row for i, text in enumerate(long) for row in ((2 * i, text), (2 * i + 1, " ".join(text.split()[:84])))]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["class_id"], r["n_links"]) for r in found} == {(i, i - i % 2, 1) for i in range(8)}
+
+
 def test_repeated_lines_go(docs):
     left = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
     assert left[8]["lines"].removed == 1 and left[8]["text"].count("\n") == 1

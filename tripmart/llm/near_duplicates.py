@@ -28,8 +28,8 @@ from tripmart.llm.columns import text_or_empty, unused_names
 from tripmart.llm.components import connected_components
 from tripmart.session import materialize
 
-#: MinHash values a text, values in a band, and bands: a pair at 0.8 shares a band with a chance of 0.9998.
-VALUES, WIDTH, BANDS = 128, 4, 16
+#: MinHash values a text, values in a band, and bands: of pairs at 0.8, one in 21 million shares no band.
+VALUES, WIDTH, BANDS = 128, 4, 32
 #: Values compared before the next decision.
 STEP = 16
 #: Nodes of a candidate group that one task compares with as many others.
@@ -155,7 +155,9 @@ def near_links(texts: DataFrame, signed: DataFrame, threshold: float, tolerance:
     """
     keys = F.array(*[F.xxhash64(F.substring("values", 1 + 4 * WIDTH * b, 4 * WIDTH), F.lit(b)) for b in range(BANDS)])
     bands = signed.where("values is not null").select("node", F.posexplode(keys).alias("band", "key"))
-    shared = bands.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = bands.groupBy("band", "key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")).where("size > 1")
+    # Where the same nodes agree in several bands, all their pairs count in the first.
+    shared = shared.groupBy("size", "who").agg(F.min(F.struct("band", "key")).alias("first")).select("first.*", "size")
     members = materialize(bands.join(shared, ["band", "key"]), "candidates")
     nodes = materialize(members.select("node").distinct(), "candidate-nodes")
     sets = texts.join(nodes, "node").dropDuplicates(["node"]).select("node", shingle_set(F.col("text"), words).alias("shingles"))
@@ -204,7 +206,7 @@ def near_links(texts: DataFrame, signed: DataFrame, threshold: float, tolerance:
     return met.join(full, "node").groupBy("part").applyInPandas(compare, "node long, root long, links long")
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-5, words: int = 5) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-9, words: int = 5) -> DataFrame:
     """``doc_id, text_id, root, class_id, n_copies, n_links`` for each row of ``docs``.
 
     ``class_id`` is the smallest ``doc_id`` of all texts that hang together by
@@ -213,6 +215,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, tolerance: f
     texts without a word are only ever in a class with equal ones. ``text_id``
     is a 64-bit hash of the text and ``root`` the smallest one of the class,
     which tells classes apart even if all their documents lack an id.
+
+    Of pairs just at 0.8, the default ``tolerance`` drops one in 100 million
+    before their sets are compared; with 1e-5 it would be one in 12,000.
     """
     texts = docs.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     signed = materialize(texts.select("doc_id", "node", minhash(F.col("text"), words).alias("values")), "signatures")
