@@ -164,6 +164,13 @@ def test_trie_finds_every_pair_and_opens_in_place(tmp_path):
     assert np.abs(mapped.score(every // 200, every % 200) - expected).max() < 1e-3
 
 
+def test_scores_do_not_depend_on_the_number_of_ranges(spark):
+    # Among 300,000 different pairs, some have the same half of their hash.
+    table = spark.createDataFrame([(i, words(100 + i, 1000)) for i in range(300)], "doc_id long, text string").coalesce(1)
+    one, many = ({r["doc_id"]: r["score"] for r in score_texts(table, F.lit(False), ranges=n).collect()} for n in (1, 7))
+    assert one == many
+
+
 def test_trees_keep_their_directions():
     rng = np.random.default_rng(0)
     rows = rng.random((2000, 2))

@@ -94,13 +94,11 @@ def listed_blocks(docs: DataFrame, ranges: int) -> DataFrame:
         order, cuts = split_by_range(words, ranges)
         hashes = pair_hashes(pairs, words)
         pair_order, pair_cuts = split_by_range(hashes, ranges)
-        # The range fixes some of the low bits; the upper half tells pairs in it apart. In order, steps are small.
-        upper = (hashes >> U64(32)).astype(np.uint32)
         for r in range(ranges):
             own, own_pairs = order[cuts[r] : cuts[r + 1]], pair_order[pair_cuts[r] : pair_cuts[r + 1]]
             yield {
                 "block": name, "part": r, "words": packed(words[own]), "word_counts": packed(counts[own]),
-                "pairs": packed(np.diff(upper[own_pairs], prepend=np.uint32(0))), "pair_counts": packed(pair_counts[own_pairs]),
+                "pairs": packed(hashes[own_pairs]), "pair_counts": packed(pair_counts[own_pairs]),
             }
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +131,7 @@ def answer_blocks(lists: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of the words and pairs that each block lists in one range."""
     of = lambda column, kind: [unpacked(x, kind) for x in lists[column]]
     words, distinct = _summed(of("words", U64), of("word_counts", np.uint32))
-    pairs, _ = _summed([np.cumsum(x, dtype=np.uint32) for x in of("pairs", np.uint32)], of("pair_counts", np.uint32))
+    pairs, _ = _summed(of("pairs", U64), of("pair_counts", np.uint32))
     return pd.DataFrame(
         {
             "block": lists["block"],
