@@ -25,12 +25,14 @@ def dense_ordered_key(
     key_col: str,
     num_ranges: int | None = None,
     weight_col: str | None = None,
+    key_type: str = "int",
 ) -> DataFrame:
     """Number the rows of ``values`` 1..N by ascending ``order_col``.
 
     ``order_col`` must be unique in ``values`` (deduplicate first). Nulls sort
-    first and NaN last. The key is a 32-bit int and raises on overflow; the
-    result does not depend on how ``values`` is partitioned.
+    first and NaN last. The key is a 32-bit int unless ``key_type`` says
+    ``long``, and raises on overflow; the result does not depend on how
+    ``values`` is partitioned.
 
     With ``weight_col`` the result also carries ``<weight_col>_before``: the
     sum of the weights of all earlier rows, a running total in key order
@@ -53,7 +55,7 @@ def dense_ordered_key(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         *([F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_w_offset")] if weight_col else []),
     )
-    key = (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int").alias(key_col)
+    key = (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast(key_type).alias(key_col)
     # One row per range: bounded by the partition count, safe to broadcast.
     keyed = numbered.join(F.broadcast(offsets), "_range")
     if not weight_col:
