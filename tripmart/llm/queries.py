@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.bpe import decoded, encoded, read_vocabulary
 from tripmart.llm.columns import word_count
 from tripmart.llm.fingerprints import edited_fingerprints, likeness
+from tripmart.llm.hard_negatives import hard_negatives
 from tripmart.llm.language import fit_language_field, predicted_language
 from tripmart.llm.language_model import score_texts
 from tripmart.llm.line_dedup import drop_repeated_lines
@@ -16,6 +17,8 @@ from tripmart.llm.near_duplicates import near_duplicate_classes
 from tripmart.llm.personal_data import BASE_KINDS, find_personal_data
 from tripmart.llm.quality import COUNTS, fit_quality_model, quality_struct
 from tripmart.llm.repeats import drop_repeated_passages
+from tripmart.llm.resampling import importance_ranks
+from tripmart.llm.toxicity import fit_toxicity_model, toxicity
 from tripmart.plans.warehouse import read_table
 
 
@@ -129,3 +132,35 @@ def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to passages of earlier ones, and a digest of the bytes that are left."""
     left = drop_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for each of its nearest rows of the same label.
+
+    Components are compared in steps of 1/256. Every seventh label is moved on by
+    one, so that labels don't just repeat what the vectors say. Vectors with a
+    null or non-finite component take no part, nor do those with one of 2**22 or
+    more, whose steps exceed the range of an int.
+    """
+    rows = read_table(spark, folder, "embeddings").select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
+    usable = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < 2.0**22))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.where(usable).select(
+        F.col("vec_id").cast("long").alias("id"),
+        label.cast("long").alias("label"),
+        F.transform("v", lambda x: F.floor(x * 256).cast("int")).alias("vector"),
+    )
+    return hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the benchmark texts, and the rank of those drawn."""
+    return importance_ranks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labelled ones."""
+    docs, held_out = read_table(spark, folder, "documents"), part_of(4) == 2
+    model = fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(docs["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
