@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.sources import ingest
 from tripmart.sources.files import DirectoryCatalog, SourceFile
+from tripmart.sources.landing import read_landed
 
 
 # Made up for the test: trips on a regular minute grid with cycling distances and fares.
@@ -27,7 +28,8 @@ def _trip_file(path: Path, n: int, start: int = 0, extra_column: bool = False) -
     }
     if extra_column:
         cols["cbd_congestion_fee"] = [0.75] * n
-    pq.write_table(pa.table(cols), path)
+    types = {n: pa.timestamp("us") if "time" in n else pa.float64() for n in cols}
+    pq.write_table(pa.table(cols, schema=pa.schema(types)), path)
 
 
 @pytest.fixture()
@@ -85,7 +87,7 @@ def test_runs_land_each_name_once(spark, landing, tmp_path):
         (5, 3, 6),
     ]
     assert all(r.run_at.microsecond == 0 for r in runs)
-    raw = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "raw"))
+    raw = read_landed(spark, str(tmp_path / "raw"))
     counts = {r.source_file: r["count"] for r in raw.groupBy("source_file").count().collect()}
     assert counts == {"a.parquet": 30, "b.parquet": 20, "c.parquet": 7, "with space%20.parquet": 4, "a+b.parquet": 2}
     assert raw.filter(F.col("cbd_congestion_fee").isNotNull()).count() == 7
@@ -99,7 +101,7 @@ def test_hidden_names_are_landed_too(spark, landing, tmp_path):
     _trip_file(landing / "_under.parquet", 3, 700, extra_column=True)
     _trip_file(landing / ".dot.parquet", 2, 800)
     assert _run(spark, landing, tmp_path) == {"a.parquet": 30, "b.parquet": 20, "_under.parquet": 3, ".dot.parquet": 2}
-    raw = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "raw"))
+    raw = read_landed(spark, str(tmp_path / "raw"))
     under = raw.filter(F.col("source_file") == "_under.parquet").collect()
     assert len(under) == 3 and all(r.cbd_congestion_fee == 0.75 for r in under)
     assert raw.schema["tpep_pickup_datetime"].dataType.simpleString() == "timestamp_ntz"
@@ -114,13 +116,41 @@ def test_retry_after_stop_lands_rows_once(spark, landing, tmp_path):
     stopped = ingest.plan_run(spark, catalog.listing(), str(landing), str(tmp_path / "ledger"), str(tmp_path / "runs"))
     ingest.land_files(spark, catalog, stopped, str(tmp_path / "raw"))
     assert _run(spark, landing, tmp_path) == {"d.parquet": 11}
-    raw = spark.read.parquet(str(tmp_path / "raw"))
+    raw = read_landed(spark, str(tmp_path / "raw"))
     assert raw.filter(F.col("source_file") == "d.parquet").count() == 11
     ledger = ingest.read_ledger(spark, str(tmp_path / "ledger"))
     assert ledger.filter(F.col("file_name") == "d.parquet").count() == 1
     assert ingest.read_runs(spark, str(tmp_path / "runs")).count() == 2
 
 
+def test_an_empty_redelivery_before_a_retry_leaves_no_rows(spark, landing, tmp_path):
+    catalog = DirectoryCatalog(spark, str(landing))
+    stopped = ingest.plan_run(spark, catalog.listing(), str(landing), str(tmp_path / "ledger"), str(tmp_path / "runs"))
+    ingest.land_files(spark, catalog, stopped, str(tmp_path / "raw"))
+    _trip_file(landing / "a.parquet", 0)
+    assert _run(spark, landing, tmp_path) == {"a.parquet": 0, "b.parquet": 20}
+    assert {r.source_file for r in read_landed(spark, str(tmp_path / "raw")).collect()} == {"b.parquet"}
+
+
+def test_a_stop_before_the_run_record_leaves_one_record_with_all_files(spark, landing, tmp_path):
+    catalog = DirectoryCatalog(spark, str(landing))
+    stopped = ingest.plan_run(spark, catalog.listing(), str(landing), str(tmp_path / "ledger"), str(tmp_path / "runs"))
+    ingest.land_files(spark, catalog, stopped, str(tmp_path / "raw"))
+    ingest.record_names(spark, stopped, str(tmp_path / "ledger"))
+    _trip_file(landing / "late.parquet", 1)
+    assert _run(spark, landing, tmp_path) == {"late.parquet": 1}
+    assert _run(spark, landing, tmp_path) == {}
+    runs = ingest.read_runs(spark, str(tmp_path / "runs")).orderBy("run_seq").collect()
+    assert [(r.run_seq, r.new_files, r.total_files) for r in runs] == [(1, 3, 3), (2, 0, 3)]
+
+
+def test_types_that_differ_between_files_fail_the_run(spark, tmp_path):
+    pq.write_table(pa.table({"trip_distance": pa.array([1], pa.int32())}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"trip_distance": pa.array([1.5])}), tmp_path / "_b.parquet")
+    with pytest.raises(TypeError):
+        _run(spark, tmp_path, tmp_path / "out")
+
+
 def test_unreadable_file_fails_before_the_ledger(spark, landing, tmp_path):
     # Made up for the test: a file that claims to be Parquet but is not.
     (landing / "broken.parquet").write_bytes(b"PAR1 this is not really parquet PAR1")

@@ -24,7 +24,7 @@ CASES = [
     (modelling.trips_with_time_key, "trips_with_time_key"),
     (modelling.trips_with_distance_key, "trips_with_distance_key"),
     (modelling.trip_id_counts, "trip_id_counts"),
-    (storage.processed_read_back, "clean_trip_records"),
+    (storage.processed_read_back, "processed_read_back"),
     (storage.time_dimension_read_back, "trip_time_dimension"),
     (storage.processed_all, "clean_trip_records"),
     (ingestion.discovered_files, "discovered_files"),

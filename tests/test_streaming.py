@@ -14,7 +14,7 @@ from tripmart.plans.jobs import StarPaths
 from tripmart.sources import ingest
 from tripmart.sources.files import InventoryCatalog
 from tripmart.streaming.clean import append_batch, processed_trips, start_clean_stream
-from tripmart.streaming.ingest import landed_by_runs, start_ingest_stream
+from tripmart.streaming.ingest import landed_since, start_ingest_stream
 from tripmart.streaming.star import start_star_stream
 
 RAW = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, fare_amount double"
@@ -89,7 +89,7 @@ def test_ingest_stream_lands_each_name_once(spark, tmp_path):
             spark, str(snaps), InventoryCatalog(None, rows), "/land", paths["raw"], paths["ledger"], paths["runs"],
             paths["ckpt"], snapshot_schema=listing_schema,
         ).awaitTermination()
-    landed = {r.file_name: r.landed_rows for r in landed_by_runs(spark, paths["ledger"], paths["raw"]).collect()}
+    landed = {r.file_name: r.landed_rows for r in landed_since(spark, paths["ledger"], paths["raw"], spark.createDataFrame([], "file_name string")).collect()}
     assert landed == {"x.parquet": 2, "y.parquet": 1}
     assert ingest.read_runs(spark, paths["runs"]).count() == 2
 

@@ -15,10 +15,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.plans.warehouse import (
+    DELIVERY_SCHEMA,
     FILE_UPLOADS,
     INGEST_LEDGER,
+    LANDING_FILES,
     LANDING_LISTING,
     LEGACY_TRIP_RECORDS,
     TRIP_RECORDS,
@@ -28,8 +31,9 @@ from tripmart.plans.warehouse import (
 )
 from tripmart.session import scratch_path
 from tripmart.sources import ingest
-from tripmart.sources.files import InventoryCatalog, listing_root, source_files
-from tripmart.sources.tables import scan_merged_schema
+from tripmart.sources.contents import ContentPaths, check_files, ingest_contents, reland_contents
+from tripmart.sources.files import InventoryCatalog, bare_name, listing_root, source_files
+from tripmart.sources.landing import read_landed
 from tripmart.sources.validate import validate_contents
 
 LEGACY_SUBFOLDER = "legacy"
@@ -92,7 +96,8 @@ def first_run_record(spark: SparkSession, folder: str) -> DataFrame:
     paths = first_run_paths(spark, folder)
     listing = landing_listing(spark, folder, 1)
     run = ingest.plan_run(spark, listing, landing_root(spark, folder), paths.ledger, paths.runs, 1)
-    ingest.log_run(spark, run, paths.runs)
+    ingest.record_names(spark, run, paths.ledger)
+    ingest.log_run(spark, run.run_seq, paths.ledger, paths.runs)
     return ingest.read_runs(spark, paths.runs).select("run_seq", "run_at", "new_files", "total_files")
 
 
@@ -103,7 +108,7 @@ def first_run_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     run = ingest.plan_run(spark, catalog.listing(), landing_root(spark, folder), paths.ledger, paths.runs, 1)
     ingest.land_files(spark, catalog, run, paths.raw)
     staged = current_format_trips(spark, folder)
-    raw = scan_merged_schema(spark, paths.raw, empty_schema=staged.schema)
+    raw = read_landed(spark, paths.raw, empty_schema=staged.schema)
     first = read_table(spark, folder, TRIP_RECORDS).columns
     return order_columns(raw, [c for c in first if c != "source_file"], ["source_file"])
 
@@ -171,3 +176,35 @@ def legacy_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
 def upload_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each uploaded file: readable Parquet or not, and the rows its footer declares."""
     return validate_contents(read_table(spark, folder, FILE_UPLOADS))
+
+
+def new_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every run, the new files of the landing directory: readable or not, and the rows they declare."""
+    files = read_table(spark, folder, LANDING_FILES)
+    ledger = read_table(spark, folder, INGEST_LEDGER)
+    # Runs see files of the same name, so each version is checked under its run and name.
+    new = ingest.pending_files(source_files(files, listing_root(files)), ledger)
+    checked = check_files(new.select(F.concat_ws("/", "run_seq", "file_name").alias("file_name"), "content"))
+    run_seq = F.substring_index("file_name", "/", 1).cast("int").alias("run_seq")
+    return checked.select(run_seq, bare_name("file_name").alias("file_name"), "is_valid", "row_count", "error")
+
+
+def _content_runs(spark: SparkSession, folder: str, run_once) -> DataFrame:
+    """The raw table after ``run_once`` went over the files of each run in order."""
+    start = first_run_paths(spark, folder)
+    paths = ContentPaths(start.raw, start.ledger, start.runs, rejected=scratch_path(spark, "rejected"))
+    files, schema = read_table(spark, folder, LANDING_FILES), T.StructType.fromDDL(DELIVERY_SCHEMA)
+    root = listing_root(files)
+    for seq in [r[0] for r in files.select("run_seq").distinct().orderBy("run_seq").collect()]:
+        run_once(spark, files.where(F.col("run_seq") == seq), root, paths, schema, seq)
+    return read_landed(spark, paths.raw, empty_schema=f"{DELIVERY_SCHEMA}, source_file string")
+
+
+def checked_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after runs that land readable new files and report damaged ones until they come intact."""
+    return _content_runs(spark, folder, ingest_contents)
+
+
+def corrected_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table at the latest readable content of every file, after redeliveries under known names."""
+    return _content_runs(spark, folder, reland_contents)

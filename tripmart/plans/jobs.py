@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,10 +15,12 @@ from pyspark.sql import types as T
 from tripmart.functions import columns as C
 from tripmart.operators import star
 from tripmart.operators.trips import PROCESSED_SCHEMA, RAW_TRIP_SCHEMA, clean_trips, sample_trips
+from tripmart.session import observed_count
 from tripmart.sources.ingest import incremental_ingest
+from tripmart.sources.landing import read_raw
 from tripmart.sources.tables import (
     DEFAULT_MAX_ROWS_PER_FILE,
-    scan_merged_schema,
+    REBUILT,
     scan_partitioned,
     sink_date_partitioned,
     sink_dimension,
@@ -52,21 +53,13 @@ def process_job(
     table. Loaded and processed rows are counted by observations during the
     single write job rather than by extra scans.
     """
-    raw = scan_merged_schema(spark, raw_path, schema=schema, empty_schema=RAW_TRIP_SCHEMA)
+    raw = read_raw(spark, raw_path, schema=schema, empty_schema=RAW_TRIP_SCHEMA)
     loaded = Observation("loaded_rows")
     processed = Observation("processed_rows")
     trips = clean_trips(sample_trips(raw.observe(loaded, F.count(F.lit(1)).alias("n")), fraction, seed))
     trips = trips.observe(processed, F.count(F.lit(1)).alias("n"))
-    sink_date_partitioned(trips, processed_path, max_rows_per_file=max_rows_per_file)
-    return ProcessResult(loaded_rows=_observed_count(loaded), processed_rows=_observed_count(processed))
-
-
-def _observed_count(observation: Observation) -> int:
-    """The observed row count; an input without partitions reports nothing, which is 0."""
-    try:
-        return int(observation.get.get("n") or 0)
-    except Py4JJavaError:
-        return 0
+    sink_date_partitioned(trips, processed_path, max_rows_per_file=max_rows_per_file, batch=REBUILT)
+    return ProcessResult(loaded_rows=observed_count(loaded), processed_rows=observed_count(processed))
 
 
 @dataclass(frozen=True)

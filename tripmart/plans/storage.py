@@ -38,7 +38,7 @@ def processed_read_back(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips written by pickup date and read back with the date from the folder names."""
     out = scratch_path(spark, "processed")
     sink_date_partitioned(_clean(spark, folder), out)
-    return scan_partitioned(spark, out, empty_schema=PROCESSED_SCHEMA).select(*PROCESSED_COLUMNS)
+    return scan_partitioned(spark, out, empty_schema=PROCESSED_SCHEMA)
 
 
 def time_dimension_read_back(spark: SparkSession, folder: str) -> DataFrame:

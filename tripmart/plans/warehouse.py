@@ -3,7 +3,7 @@
 A warehouse folder holds one Parquet table per name: the trip tables in
 their three delivery formats, the landing-directory listings seen by
 successive ingestion runs, the ledger of names recorded by earlier runs and
-uploaded files kept as bytes.
+uploaded and landed files kept as bytes.
 """
 
 from __future__ import annotations
@@ -17,6 +17,16 @@ LEGACY_TRIP_RECORDS = "legacy_trip_records"
 LANDING_LISTING = "landing_listing"
 INGEST_LEDGER = "ingest_ledger"
 FILE_UPLOADS = "file_uploads"
+LANDING_FILES = "landing_files"
+
+#: Columns of a delivered trip file in the current and the newer format.
+DELIVERY_SCHEMA = (
+    "vendor_id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count bigint,"
+    " trip_distance double, rate_code_id bigint, store_and_fwd_flag string, pu_location_id int, do_location_id int,"
+    " payment_type bigint, fare_amount double, extra double, mta_tax double, tip_amount double, tolls_amount double,"
+    " improvement_surcharge double, total_amount double, congestion_surcharge double, airport_fee double,"
+    " cbd_congestion_fee double"
+)
 
 
 def table_path(folder: str, name: str) -> str:

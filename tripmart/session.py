@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,10 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and parents) if missing."""
-    p, fs = _hadoop_path(spark, path)
-    fs.mkdirs(p)
+def observed_count(observation: Observation) -> int:
+    """The count observed as ``n``; an input without partitions reports nothing, which is 0."""
+    try:
+        return int(observation.get.get("n") or 0)
+    except Py4JJavaError:
+        return 0
 
 
 def list_directory(spark: SparkSession, directory: str, recursive: bool = False) -> list[tuple[str, int, int]]:

@@ -126,10 +126,19 @@ class DirectoryCatalog:
             return None
         out = parts[0]
         for part in parts[1:]:
+            _require_same_types(out, part)
             out = out.unionByName(part, allowMissingColumns=True)
         return out
 
 
+def _require_same_types(one: DataFrame, other: DataFrame) -> None:
+    """Columns of one name must have one type; a union would widen them instead."""
+    types = {f.name.lower(): f.dataType for f in one.schema.fields}
+    for f in other.schema.fields:
+        if types.get(f.name.lower(), f.dataType) != f.dataType:
+            raise TypeError(f"column {f.name} is {types[f.name.lower()].simpleString()} in some files and {f.dataType.simpleString()} in others")
+
+
 def _literal(path: str) -> str:
     """The path with every character escaped that Spark would read as part of a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -5,16 +5,17 @@ One run:
 1. lists the source folder and keeps the data files directly in it;
 2. drops names the ledger already holds (a changed file under a known name
    is skipped) and fixes that list of new files for the whole run;
-3. writes the new files' rows into the raw table, partitioned by
-   ``source_file`` with dynamic overwrite, so landing a name again replaces
-   its rows instead of adding to them;
+3. lands the new files' rows in the raw table, partitioned by
+   ``source_file``; landing a name again replaces its rows instead of adding
+   to them (see :mod:`tripmart.sources.landing`);
 4. appends the new names to the ledger, then
 5. appends one run record, even when nothing was new.
 
 Data is written before the ledger and the ledger before the run record, so a
 run that stops part-way can simply be run again: files not yet in the ledger
-are landed again and replace their own partial rows. The ledger and the run
-table are append-only Parquet tables. A single writer per ledger is assumed.
+are landed again and replace their own rows, and the record counts all names
+that the ledger has from the run. The ledger and the run table are append-only
+Parquet tables. A single writer per ledger is assumed.
 
 Only file names reach the driver -- never rows.
 """
@@ -22,15 +23,15 @@ Only file names reach the driver -- never rows.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.session import make_dirs, path_exists
-from tripmart.sources.files import SOURCE_FILE, SourceFile, source_files
+from tripmart.session import path_exists
+from tripmart.sources.files import SourceFile, source_files
+from tripmart.sources.landing import land_rows
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType(), False), T.StructField("run_id", T.StringType(), False)]
@@ -44,11 +45,6 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("total_files", T.LongType(), False),
     ]
 )
-# Up to this many new files a run counts their rows while writing them; beyond
-# it, one count expression per file would grow too large and the written
-# partitions are counted from their footers instead.
-OBSERVED_FILES = 64
-
 LANDED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType(), False), T.StructField("landed_rows", T.LongType(), False)]
 )
@@ -95,12 +91,6 @@ class IngestRun:
     run_seq: int
     run_id: str
     new_files: list[SourceFile]
-    ledger_size: int
-    run_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
-
-    @property
-    def total_files(self) -> int:
-        return self.ledger_size + len(self.new_files)
 
 
 def run_id_for(run_seq: int) -> str:
@@ -117,9 +107,9 @@ def plan_run(
 ) -> IngestRun:
     """Fix the new files of a run against the ledger as it is now.
 
-    One aggregation over the listed and the recorded names gives both the
-    new files (listed, never recorded) and the number of distinct recorded
-    names. Only the new files' names, paths and sizes reach the driver.
+    One aggregation over the listed and the recorded names gives the files
+    that are listed and were never recorded. Only their names, paths and sizes
+    reach the driver.
     """
     ledger = read_ledger(spark, ledger_path)
     listed = source_files(listing, source_dir).select(
@@ -138,86 +128,27 @@ def plan_run(
             F.max("length").alias("length"),
         )
     )
-    summary = per_name.agg(
-        F.count_if("recorded").alias("ledger_size"),
-        F.collect_list(F.when(~F.col("recorded"), F.struct("file_name", "path", "length"))).alias("new"),
-    ).first()
+    new = per_name.where(~F.col("recorded")).select("file_name", "path", "length").collect()
     if run_seq is None:
         last = read_runs(spark, runs_path).agg(F.max("run_seq")).first()[0] if runs_path else None
         run_seq = 1 if last is None else int(last) + 1
     files = sorted(
-        (SourceFile(r["file_name"], r["path"], int(r["length"])) for r in summary["new"]), key=lambda f: f.file_name
-    )
-    return IngestRun(
-        run_seq=run_seq, run_id=run_id_for(run_seq), new_files=files, ledger_size=int(summary["ledger_size"])
+        (SourceFile(r["file_name"], r["path"], int(r["length"])) for r in new), key=lambda f: f.file_name
     )
+    return IngestRun(run_seq=run_seq, run_id=run_id_for(run_seq), new_files=files)
 
 
 def land_files(spark: SparkSession, catalog, run: IngestRun, raw_path: str) -> DataFrame:
-    """Write the run's new files into the raw table; ``(file_name, landed_rows)``.
+    """Land the run's new files in the raw table; ``(file_name, landed_rows)``.
 
-    The raw table is partitioned by ``source_file``; dynamic overwrite
-    replaces exactly the partitions of the files written now and leaves every
-    other file's rows alone. Files without rows count 0. An unreadable file or
-    a type conflict between the new files fails the run before the ledger is
-    touched.
+    A file replaces whatever was landed under its name; files without rows
+    count 0. An unreadable file or a type conflict between the new files fails
+    the run before anything is committed.
     """
-    make_dirs(spark, raw_path)
     if not run.new_files:
         return spark.createDataFrame([], LANDED_SCHEMA)
-    names = [f.file_name for f in run.new_files]
-    rows = catalog.rows(run.new_files)
-    if rows is None:
-        return spark.createDataFrame([(n, 0) for n in names], LANDED_SCHEMA)
-    observed = Observation("landed_rows") if len(names) <= OBSERVED_FILES else None
-    if observed is not None:
-        # Rows per file counted while they are written: no second read. The
-        # observation sits in the final write stage, whose task updates Spark
-        # applies once per task even when tasks are retried.
-        rows = rows.observe(
-            observed, *[F.count_if(F.col(SOURCE_FILE) == F.lit(n)).alias(f"file_{i}") for i, n in enumerate(names)]
-        )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SOURCE_FILE)
-        .parquet(raw_path)
-    )
-    if observed is None:
-        return landed_counts(spark, raw_path, names)
-    try:
-        metrics = observed.get
-    except Py4JJavaError:  # no task ran: nothing was written
-        metrics = {}
-    return spark.createDataFrame([(n, int(metrics.get(f"file_{i}") or 0)) for i, n in enumerate(names)], LANDED_SCHEMA)
-
-
-def landed_counts(spark: SparkSession, raw_path: str, names: list[str]) -> DataFrame:
-    """Rows of the raw table per named file, 0 for names without rows.
-
-    Only the named files' partition folders are read, and only their
-    ``source_file`` value, so Parquet counts rows from the footers and the
-    rest of the raw table is never listed.
-    """
-    wanted = spark.createDataFrame([(n,) for n in names], "file_name string")
-    folders = [f for f in (partition_folder(spark, raw_path, SOURCE_FILE, n) for n in names) if path_exists(spark, f)]
-    if not folders:
-        return wanted.select("file_name", F.lit(0).cast("long").alias("landed_rows"))
-    raw = spark.read.schema(f"{SOURCE_FILE} string").option("basePath", raw_path).parquet(*folders)
-    counts = (
-        raw.groupBy(SOURCE_FILE)
-        .agg(F.count(F.lit(1)).alias("landed_rows"))
-        .withColumnRenamed(SOURCE_FILE, "file_name")
-    )
-    return wanted.join(counts, "file_name", "left").select(
-        "file_name", F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows")
-    )
-
-
-def partition_folder(spark: SparkSession, table_path: str, column: str, value: str) -> str:
-    """The folder Spark writes for ``column=value`` under ``table_path``."""
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return f"{table_path.rstrip('/')}/{escape(column)}={escape(value)}"
+    names = spark.createDataFrame([(f.file_name,) for f in run.new_files], "file_name string")
+    return land_rows(spark, raw_path, names, catalog.rows(run.new_files))
 
 
 def record_names(spark: SparkSession, run: IngestRun, ledger_path: str) -> None:
@@ -229,11 +160,21 @@ def record_names(spark: SparkSession, run: IngestRun, ledger_path: str) -> None:
     append_ledger(spark, rows.coalesce(1), ledger_path)
 
 
-def log_run(spark: SparkSession, run: IngestRun, runs_path: str) -> None:
-    """Append the run record: time to the second, new files, ledger size after the run."""
-    record = spark.createDataFrame(
-        [(run.run_seq, run.run_id, run.run_at, len(run.new_files), run.total_files)], RUNS_SCHEMA
-    )
+def log_run(spark: SparkSession, run_seq: int, ledger_path: str, runs_path: str) -> None:
+    """Append the run record: time to the second, new files, ledger size after the run.
+
+    New files are the names that the ledger has from this run and no earlier
+    record of it counted. A run that stopped after writing to the ledger so
+    still gets one record with all of its files.
+    """
+    own = F.col("run_id") == run_id_for(run_seq)
+    recorded = read_ledger(spark, ledger_path).select("file_name", "run_id", F.lit(0).cast("long").alias("counted"))
+    records = read_runs(spark, runs_path).select(F.lit(None).cast("string"), "run_id", "new_files")
+    new_files = F.count_distinct(F.when(own, F.col("file_name"))) - F.coalesce(F.sum(F.when(own, F.col("counted"))), F.lit(0))
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    record = recorded.union(records).agg(new_files.alias("new_files"), F.count_distinct("file_name").alias("total_files"))
+    columns = {"run_seq": F.lit(run_seq), "run_id": F.lit(run_id_for(run_seq)), "run_at": F.lit(now)}
+    record = record.withColumns(columns).select(*[F.col(f.name).cast(f.dataType) for f in RUNS_SCHEMA.fields])
     record.coalesce(1).write.mode("append").parquet(runs_path)
 
 
@@ -253,7 +194,7 @@ def incremental_ingest(
     :class:`~tripmart.sources.files.InventoryCatalog` for stored listings.
     """
     run = plan_run(spark, catalog.listing(), source_dir, ledger_path, runs_path, run_seq)
-    landed = land_files(spark, catalog, run, raw_path).collect()
+    landed = land_files(spark, catalog, run, raw_path)
     record_names(spark, run, ledger_path)
-    log_run(spark, run, runs_path)
-    return spark.createDataFrame([(r["file_name"], r["landed_rows"]) for r in landed], LANDED_SCHEMA)
+    log_run(spark, run.run_seq, ledger_path, runs_path)
+    return landed

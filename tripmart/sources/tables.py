@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_MAX_ROWS_PER_FILE = 10000
+#: Folder level below each day of the processed table: the stream batch that wrote it, or REBUILT for the batch job.
+BATCH_COLUMN = "stream_batch"
+REBUILT = -1
 
 
 def _holds_no_data(err: AnalysisException) -> bool:
@@ -69,9 +72,13 @@ def sink_date_partitioned(
     path: str,
     partition_col: str = "pickup_date",
     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+    batch: int | None = None,
 ) -> None:
     """Replace the table at ``path`` with one folder per ``partition_col`` value.
 
+    With ``batch``, each of them has one folder named after it, as in a table
+    that streams append to.
+
     Every earlier folder is removed (static overwrite), null values go to the
     default partition folder and no file holds more than
     ``max_rows_per_file`` rows. Rows are first rebalanced on the partition
@@ -79,12 +86,15 @@ def sink_date_partitioned(
     with one small file per input task and day, and adaptive execution splits
     a day that holds a large share of the rows.
     """
+    levels = [partition_col]
+    if batch is not None:
+        df, levels = df.withColumn(BATCH_COLUMN, F.lit(batch).cast("long")), [partition_col, BATCH_COLUMN]
     (
         df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_rows_per_file)
-        .partitionBy(partition_col)
+        .partitionBy(*levels)
         .parquet(path)
     )
 

@@ -5,7 +5,8 @@ and appended to the processed table, one folder per pickup date. Each
 micro-batch is written as an ordinary batch job: rows are rebalanced on the
 date (adaptive execution splits a day holding a large share of the rows) and
 land in ``pickup_date=<day>/stream_batch=<id>`` folders with dynamic
-overwrite. A batch replayed after a restart therefore replaces exactly its
+overwrite, the layout that the batch job writes too, so a stream can go on from
+its table. A batch replayed after a restart therefore replaces exactly its
 own folders, and the checkpoint records which files each batch took, so rows
 are neither repeated nor lost. There is no watermark: late trips are kept
 whatever their age.
@@ -19,9 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.trips import PROCESSED_COLUMNS, PROCESSED_SCHEMA, clean_trips
-from tripmart.sources.tables import DEFAULT_MAX_ROWS_PER_FILE, scan_partitioned
-
-BATCH_COLUMN = "stream_batch"
+from tripmart.sources.tables import BATCH_COLUMN, DEFAULT_MAX_ROWS_PER_FILE, scan_partitioned
 
 
 def append_batch(

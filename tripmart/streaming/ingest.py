@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.sources import ingest
 from tripmart.sources.files import LISTING_SCHEMA
+from tripmart.sources.landing import live_files
 
 
 class _SnapshotCatalog:
@@ -66,14 +67,8 @@ def start_ingest_stream(
     return writer.start()
 
 
-def landed_by_runs(spark: SparkSession, ledger_path: str, raw_path: str, run_ids: DataFrame | None = None) -> DataFrame:
-    """``(file_name, landed_rows)`` for every name the runs recorded.
-
-    ``run_ids`` (a one-column DataFrame) limits the runs; by default every
-    run whose id was written by :func:`tripmart.sources.ingest.record_names`.
-    """
-    ledger = ingest.read_ledger(spark, ledger_path).filter(F.col("run_id").startswith("run-"))
-    if run_ids is not None:
-        ledger = ledger.join(run_ids, "run_id", "left_semi")
-    names = [r[0] for r in ledger.select("file_name").distinct().collect()]
-    return ingest.landed_counts(spark, raw_path, names)
+def landed_since(spark: SparkSession, ledger_path: str, raw_path: str, known: DataFrame) -> DataFrame:
+    """``(file_name, landed_rows)`` of every name that the ledger has gained on the names in ``known``."""
+    gained = ingest.read_ledger(spark, ledger_path).select("file_name").distinct().join(known, "file_name", "left_anti")
+    landed = live_files(spark, raw_path).select("file_name", "landed_rows")
+    return gained.join(landed, "file_name", "left").select("file_name", F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"))

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.trips import clean_trips
 from tripmart.plans.jobs import StarPaths, rebuild_star_schema
-from tripmart.streaming.clean import BATCH_COLUMN, processed_trips
+from tripmart.sources.tables import BATCH_COLUMN
+from tripmart.streaming.clean import processed_trips
 
 
 def start_star_stream(
