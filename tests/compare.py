@@ -39,6 +39,20 @@ def canonical(rows) -> Counter:
     return Counter(tuple(_canon(v) for v in r) for r in rows)
 
 
+def assert_close_to_sql(df: DataFrame, sql: str, folder: str) -> int:
+    """As :func:`assert_matches_sql`, for rows with a key beside their floats, which may differ in the last digits."""
+    names, expected = duckdb_rows(sql, folder)
+    assert df.columns == names
+    split = lambda rows: {tuple(_canon(v) for v in r if not isinstance(v, float)): [v for v in r if isinstance(v, float)] for r in rows}
+    got = df.collect()
+    a, b = split(got), split(expected)
+    assert a.keys() == b.keys() and len(a) == len(got) == len(expected)
+    same = lambda x, y: math.isclose(x, y, rel_tol=1e-9) or math.isnan(x) and math.isnan(y)
+    wrong = [k for k in a if not all(map(same, a[k], b[k]))]
+    assert not wrong, wrong[:5]
+    return len(got)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> int:
     """Same column names, same multiset of rows; returns the row count."""
     names, expected = duckdb_rows(sql, folder)

@@ -10,8 +10,20 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import star
 from tripmart.operators.trips import clean_trips
-from tripmart.plans.jobs import PipelinePaths, StarPaths, process_job, run_all_stages, star_schema_job
-from tripmart.plans.warehouse import TRIP_RECORDS, read_table
+from tests.compare import canonical, duckdb_rows
+from tripmart.plans.jobs import (
+    PipelinePaths,
+    StarPaths,
+    extend_star_schema,
+    process_job,
+    read_star_schema,
+    rebuild_star_schema,
+    run_all_stages,
+    star_schema_job,
+    write_star_tables,
+)
+from tripmart.plans.reference_sql import load
+from tripmart.plans.warehouse import RECENT_TRIP_RECORDS, TRIP_RECORDS, read_table
 from tripmart.sources.files import DirectoryCatalog
 
 
@@ -53,8 +65,7 @@ def test_pipeline_end_to_end(spark, tmp_path):
         [i for i in range(2000) if i % 17 == 0]
     )
     assert fact.select(F.count_distinct("trip_id")).first()[0] == fact.count()
-    time_dim = spark.read.parquet(paths.star.time_dimension)
-    distance_dim = spark.read.parquet(paths.star.distance_dimension)
+    time_dim, distance_dim, _ = read_star_schema(spark, paths.star)
     assert fact.join(time_dim, "time_id", "left_anti").filter(F.col("time_id").isNotNull()).count() == 0
     assert fact.join(distance_dim, "distance_id", "left_anti").count() == 0
     n = time_dim.count()
@@ -115,3 +126,30 @@ def test_single_shuffle_fact_shuffles_trips_once(spark, sf001):
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("shufflepartitionidpassthrough") == 1
     assert "hashpartitioning(pickup_datetime" not in plan and "rangepartitioning" not in plan.lower()
+
+
+def test_added_trips_leave_earlier_facts_and_keys_alone(spark, sf001, tmp_path):
+    out = StarPaths(*(str(tmp_path / k) for k in ("t", "d", "f")))
+    before = rebuild_star_schema(spark, clean_trips(read_table(spark, sf001, TRIP_RECORDS)), out)
+    recent = clean_trips(read_table(spark, sf001, RECENT_TRIP_RECORDS))
+    # A load that stops before it is complete, then twice the whole one.
+    star.fact_table(recent, *read_star_schema(spark, out)[:2]).write.parquet(out.part("recent").fact_table)
+    after = extend_star_schema(spark, recent, out, "recent")
+    again = extend_star_schema(spark, recent, out, "recent")
+    assert before.exceptAll(after).count() == 0 and again.count() == after.count() == before.count() + recent.count()
+    assert after.select("trip_id").distinct().count() == after.count()
+    _, expected = duckdb_rows(load("extended_fact_measures"), sf001)
+    assert canonical(after.drop("trip_id").collect()) == canonical(expected)
+
+
+def test_a_stopped_rebuild_changes_nothing_for_readers(spark, tmp_path):
+    _write_trips(tmp_path / "a.parquet", 100, 0)
+    _write_trips(tmp_path / "b.parquet", 300, 50)
+    out = StarPaths(*(str(tmp_path / k) for k in ("t", "d", "f")))
+    rebuild_star_schema(spark, clean_trips(spark.read.parquet(str(tmp_path / "a.parquet"))), out)
+    before = [sorted(map(str, t.collect())) for t in read_star_schema(spark, out)]
+    more = clean_trips(spark.read.parquet(str(tmp_path / "b.parquet")))
+    write_star_tables(spark, more, out.part("stopped"))
+    assert [sorted(map(str, t.collect())) for t in read_star_schema(spark, out)] == before
+    assert rebuild_star_schema(spark, more, out).count() == more.count()
+    assert read_star_schema(spark, out).time_dimension.count() == 282

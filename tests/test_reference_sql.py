@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import assert_matches_sql
-from tripmart.plans import cleaning, ingestion, modelling, storage
+from tests.compare import assert_close_to_sql, assert_matches_sql
+from tripmart.plans import cleaning, ingestion, modelling, storage, streams
 from tripmart.plans.reference_sql import available, load
 
-OPEN_VALUE_SQL = {"trip_fact_measures", "all_formats_fact_measures", "processed_day_counts", "first_run_counts"}
+OPEN_VALUE_SQL = {"extended_fact_measures", "trip_fact_measures", "all_formats_fact_measures", "processed_day_counts", "first_run_counts"}
 
 CASES = [
     (cleaning.clean_trip_records, "clean_trip_records"),
@@ -17,6 +17,8 @@ CASES = [
     (cleaning.valid_trip_records, "valid_trip_records"),
     (cleaning.trip_stage_counts, "trip_stage_counts"),
     (cleaning.merged_trip_records, "merged_trip_records"),
+    (cleaning.delivered_file_quality, "delivered_file_quality"),
+    (cleaning.distinct_trips, "distinct_trips"),
     (modelling.pickup_time_keys, "pickup_time_keys"),
     (modelling.trip_distance_keys, "trip_distance_keys"),
     (modelling.trip_time_dimension, "trip_time_dimension"),
@@ -35,11 +37,19 @@ CASES = [
     (ingestion.replayed_runs, "replayed_runs"),
     (ingestion.retried_first_run, "retried_first_run"),
     (ingestion.legacy_ingest_run, "legacy_ingest_run"),
+    (streams.processed_landings, "processed_landings"),
+]
+
+
+# Sums of doubles depend on their order in the last digits.
+SUMS = [
+    (storage.trips_by_month, "trips_by_month"),
+    (storage.days_around_a_stopped_rebuild, "days_around_a_stopped_rebuild"),
 ]
 
 
 def test_every_reference_sql_is_used():
-    used = {name for _, name in CASES} | {"ingested_stream"} | OPEN_VALUE_SQL
+    used = {name for _, name in CASES + SUMS} | {"ingested_stream"} | OPEN_VALUE_SQL
     assert used == set(available())
 
 
@@ -48,3 +58,10 @@ def test_every_reference_sql_is_used():
 def test_query_matches_reference_sql(spark, data_dir, folder_name, query, sql_name):
     folder = str(data_dir / folder_name)
     assert_matches_sql(query(spark, folder), load(sql_name), folder)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql_name", SUMS, ids=[f.__name__ for f, _ in SUMS])
+def test_sums_match_reference_sql(spark, data_dir, folder_name, query, sql_name):
+    folder = str(data_dir / folder_name)
+    assert assert_close_to_sql(query(spark, folder), load(sql_name), folder)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import star
 from tripmart.operators.trips import clean_trips
-from tripmart.plans.jobs import StarPaths
+from tripmart.plans.jobs import StarPaths, read_star_schema
 from tripmart.sources import ingest
 from tripmart.sources.files import InventoryCatalog
 from tripmart.streaming.clean import append_batch, processed_trips, start_clean_stream
@@ -62,7 +62,7 @@ def test_star_stream_equals_batch_star_schema(spark, tmp_path):
     start_star_stream(*args, max_files_per_trigger=2).awaitTermination()
     _file(raw, "early.parquet", 50, 0, late=True)
     start_star_stream(*args, max_files_per_trigger=2).awaitTermination()
-    fact = spark.read.parquet(out.fact_table)
+    fact = read_star_schema(spark, out).fact_table
     batch_fact = star.star_schema(clean_trips(spark.read.schema(RAW).parquet(str(raw))))[2]
     measures = ["time_id", "distance_id", "trip_distance", "trip_duration_minutes", "fare_amount", "cost_per_mile"]
     assert fact.count() == batch_fact.count()

@@ -183,9 +183,8 @@ def fact_table(trips: DataFrame, time_dim: DataFrame, distance_dim: DataFrame) -
     return facts.select(*FACT_COLUMNS)
 
 
-# About 0.5-1 GB Parquet files: at 10^12 trips that is ~31,000 files, so the
-# layout shuffle, the cut list and the candidate tables stay moderate.
-DEFAULT_FACT_ROWS_PER_FILE = 32_000_000
+# One task sorts, numbers and writes each file, so this also bounds its work: about 50-100 MB.
+DEFAULT_FACT_ROWS_PER_FILE = 2_000_000
 
 
 def _require_weighted(time_keys: DataFrame) -> None:
@@ -301,7 +300,10 @@ def single_shuffle_fact_table(
     if len(splits) > 2:
         facts = facts.withColumn("_v", F.coalesce(micros, F.lit(float("-inf"))))
         facts = Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket", handleInvalid="keep").transform(facts)
-        bucket_part = F.element_at(F.array(*[F.lit(p) for p in parts_by_bucket]), F.col("_bucket").cast("int") + 1)
+        # One row per part: few numbers beside the trips of each, so Spark broadcasts it.
+        parts = trips.sparkSession.createDataFrame([(float(i), p) for i, p in enumerate(parts_by_bucket)], "_bucket double, _bucket_part long")
+        facts = facts.join(F.broadcast(parts), "_bucket", "left")
+        bucket_part = F.col("_bucket_part")
     else:
         bucket_part = F.lit(parts_by_bucket[0])
     place = F.col("_hot_before") + F.pmod(F.xxhash64("trip_id"), F.col("_hot_trips"))
@@ -341,3 +343,32 @@ def single_shuffle_fact_table(
     )
     facts = lookup_distance_key(facts, distance_dim)
     return facts.sortWithinPartitions("time_id", "trip_id").select(*FACT_COLUMNS)
+
+
+def trip_report(fact: DataFrame, time_dim: DataFrame, distance_dim: DataFrame) -> DataFrame:
+    """Trips, fares, mean duration and mean cost per mile by month, day type, time of day and distance band.
+
+    Facts are first summed up by their keys, so that what meets the time
+    dimension is at most a row for each pickup time and band, not every trip.
+    Facts without a ``time_id`` have nulls in the time columns. Means leave nulls
+    out; a NaN makes its sum or mean NaN.
+    """
+    banded = fact.join(distance_dim.select("distance_id", "distance_category"), "distance_id", "left")
+    measures = {"total_fare": "fare_amount", "duration": "trip_duration_minutes", "cost": "cost_per_mile"}
+    by_key = banded.groupBy("time_id", "distance_category").agg(
+        F.count("*").alias("trips"),
+        *[F.sum(c).alias(n) for n, c in measures.items()],
+        *[F.count(c).alias(f"{n}_count") for n, c in measures.items()],
+    )
+    times = time_dim.select("time_id", "year", "month", "day_type", "time_of_day")
+    mean = lambda n: F.try_divide(F.sum(n), F.sum(f"{n}_count"))
+    return (
+        by_key.join(times, "time_id", "left")
+        .groupBy("year", "month", "day_type", "time_of_day", "distance_category")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("total_fare").alias("total_fare"),
+            mean("duration").alias("avg_duration_minutes"),
+            mean("cost").alias("avg_cost_per_mile"),
+        )
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.deliveries import delivery_quality, merged_deliveries
 from tripmart.operators.trips import (
     DROPOFF,
     PICKUP,
@@ -60,3 +61,17 @@ def merged_trip_records(spark: SparkSession, folder: str) -> DataFrame:
     first = table_path(folder, TRIP_RECORDS)
     merged = scan_merged_schema(spark, first, table_path(folder, RECENT_TRIP_RECORDS))
     return order_columns(merged, spark.read.parquet(first).columns)
+
+
+def _delivered(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in (TRIP_RECORDS, RECENT_TRIP_RECORDS, LEGACY_TRIP_RECORDS)]
+
+
+def delivered_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """For every delivered file, the rows that cleaning keeps, those it drops and why, and repeated ones."""
+    return delivery_quality(_delivered(spark, folder))
+
+
+def distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of all formats, each once, with the number of rows and files it was delivered in."""
+    return merged_deliveries(_delivered(spark, folder))

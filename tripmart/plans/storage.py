@@ -7,12 +7,24 @@ return what they read back, so the layouts can be inspected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators import star
 from tripmart.operators.trips import PROCESSED_COLUMNS, PROCESSED_SCHEMA, clean_trips
 from tripmart.plans.ingestion import first_run_paths, landing_catalog, landing_root
-from tripmart.plans.jobs import PipelinePaths, StarPaths, process_job, run_all_stages, star_schema_job
-from tripmart.plans.warehouse import TRIP_RECORDS, read_table, table_path
+from tripmart.plans.jobs import (
+    PipelinePaths,
+    StarPaths,
+    StarSchema,
+    extend_star_schema,
+    process_job,
+    read_star_schema,
+    rebuild_star_schema,
+    run_all_stages,
+    star_schema_job,
+    write_star_tables,
+)
+from tripmart.plans.warehouse import RECENT_TRIP_RECORDS, TRIP_RECORDS, current_format_trips, read_table, table_path
 from tripmart.session import scratch_path
 from tripmart.sources.tables import (
     folder_file_stats,
@@ -104,3 +116,43 @@ def pipeline_fact_table(spark: SparkSession, folder: str) -> DataFrame:
         star=_star_paths(spark),
     )
     return run_all_stages(spark, listing_runs, paths, fraction=0.1, run_seq=1)
+
+
+def trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The report on the star schema of the current-format trips, as the modelling job writes it."""
+    out = _star_paths(spark)
+    rebuild_star_schema(spark, _clean(spark, folder), out)
+    tables = read_star_schema(spark, out)
+    return star.trip_report(tables.fact_table, tables.time_dimension, tables.distance_dimension)
+
+
+def extended_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after newer-format trips were added to the star schema of the current ones."""
+    out = _star_paths(spark)
+    rebuild_star_schema(spark, _clean(spark, folder), out)
+    recent = clean_trips(read_table(spark, folder, RECENT_TRIP_RECORDS))
+    return extend_star_schema(spark, recent, out, load=RECENT_TRIP_RECORDS)
+
+
+def _trips_by_day(tables: StarSchema, moment: str) -> DataFrame:
+    """Trips and their summed distances by pickup date, both read through the dimensions."""
+    by_key = tables.fact_table.groupBy("time_id", "distance_id").agg(F.count("*").alias("trips"))
+    named = by_key.join(tables.time_dimension.select("time_id", "pickup_date"), "time_id", "left").join(
+        tables.distance_dimension.select("distance_id", "trip_distance"), "distance_id", "left"
+    )
+    sums = named.groupBy("pickup_date").agg(
+        F.sum("trips").alias("trips"), F.sum(F.col("trip_distance") * F.col("trips")).alias("total_distance")
+    )
+    return sums.select(F.lit(moment).alias("moment"), "*")
+
+
+def days_around_a_stopped_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers of the star schema see after a rebuild over more trips stopped, and after it was run again."""
+    out = _star_paths(spark)
+    rebuild_star_schema(spark, _clean(spark, folder), out)
+    every = clean_trips(current_format_trips(spark, folder))
+    # Stops after its tables are written and before it is complete.
+    write_star_tables(spark, every, out.part("stopped"))
+    stopped = _trips_by_day(read_star_schema(spark, out), "stopped")
+    rebuild_star_schema(spark, every, out)
+    return stopped.unionByName(_trips_by_day(read_star_schema(spark, out), "retried"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.operators.trips import RAW_TRIP_SCHEMA, clean_trips
+from tripmart.operators.trips import PROCESSED_SCHEMA, RAW_TRIP_SCHEMA, clean_trips
 from tripmart.session import materialize, observed_count, path_exists
 from tripmart.sources.files import SOURCE_FILE
 from tripmart.sources.landing import LANDING, MANIFEST_SCHEMA, manifest_path, rows_path
@@ -59,6 +59,8 @@ def process_landings(
         rows = rows.join(fresh.select("landing", F.col("file_name").alias(SOURCE_FILE)), [LANDING, SOURCE_FILE], "left_semi")
         trips = clean_trips(rows.observe(loaded, F.count(F.lit(1)).alias("n"))).observe(processed, F.count(F.lit(1)).alias("n"))
         append_batch(trips, batch_id, processed_path)
+    elif not path_exists(spark, processed_path):
+        append_batch(spark.createDataFrame([], PROCESSED_SCHEMA), batch_id, processed_path)
     totals = [F.lit(observed_count(o) if landings else 0).cast("long") for o in (loaded, processed)]
     record = fresh.select("file_name", "landing", totals[0].alias("loaded_rows"), totals[1].alias("processed_rows"))
     record.coalesce(1).write.mode("overwrite").parquet(f"{progress_path}/{BATCH_COLUMN}={batch_id}")
@@ -74,14 +76,13 @@ def start_process_stream(
     max_runs_per_trigger: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it stops once every committed landing is in.
-
-    The raw table must exist, that is, have one landing at least.
-    """
+    """Start the stream; with ``available_now`` it stops once every committed landing is in."""
 
     def update(landed: DataFrame, batch_id: int) -> None:
         process_landings(spark, landed, batch_id, raw_path, processed_path, progress_path, raw_schema)
 
+    if not path_exists(spark, manifest_path(raw_path)):
+        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(manifest_path(raw_path))
     commits = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", max_runs_per_trigger)
     writer = commits.parquet(manifest_path(raw_path)).writeStream.foreachBatch(update)
     writer = writer.option("checkpointLocation", checkpoint_path)
