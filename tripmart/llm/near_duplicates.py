@@ -34,6 +34,8 @@ VALUES, WIDTH, BANDS = 128, 4, 32
 STEP = 16
 #: Nodes of a candidate group that one task compares with as many others.
 GROUP_BLOCK = 1000
+#: Size of the bitmap that picks the texts to compare, 2 MB; a small one lets more texts through than needed.
+FILTER_BITS = 24
 
 _random = np.random.default_rng(77)
 FACTORS = _random.integers(1, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -81,20 +83,50 @@ def minhash(text: Column, words: int = 5) -> Column:
     return F.arrow_udf(sign, "binary")(text)
 
 
-def shingle_set(text: Column, words: int = 5) -> Column:
-    """The text's distinct shingle hashes, ascending and packed as steps."""
+def node_filter(nodes: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``2**bits`` entries with the top bits of every ``node`` set."""
+    chunk = 16
 
-    def collect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            out = []
-            for block in text_blocks(texts):
+    def mark(rows: pd.DataFrame) -> pd.DataFrame:
+        flags = np.zeros(1 << chunk, bool)
+        flags[rows["entry"].to_numpy() & ((1 << chunk) - 1)] = True
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "flags": [np.packbits(flags).tobytes()]})
+
+    entry = F.shiftrightunsigned("node", 64 - bits)
+    marked = nodes.select(entry.alias("entry")).distinct().withColumn("chunk", F.shiftright("entry", chunk))
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    for row in marked.groupBy("chunk").applyInPandas(mark, "chunk long, flags binary").collect():
+        at = row["chunk"] << chunk >> 3
+        out[at : at + (1 << chunk) // 8] = np.frombuffer(row["flags"], np.uint8)
+    return out
+
+
+def shingle_sets(texts: DataFrame, nodes: DataFrame, words: int, bits: int) -> DataFrame:
+    """``node, shingles`` for each of ``nodes``: its distinct shingle hashes, ascending and packed as steps.
+
+    The texts stay where they are; a bitmap of fixed size tells which of them
+    may be asked for, and each task takes one of equal texts.
+    """
+    asked = node_filter(nodes, bits)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            node = batch.column("node").to_numpy()
+            entry = (node.view(U64) >> U64(64 - bits)).astype(np.int64)
+            chosen = np.flatnonzero(asked[entry >> 3] >> (7 - (entry & 7)).astype(np.uint8) & 1)
+            chosen = np.array([i for i in chosen.tolist() if not (node[i] in seen or seen.add(node[i]))], np.int64)
+            first = 0
+            for block in text_blocks(batch.column("text").take(pa.array(chosen))):
                 hashes, sizes = text_shingles(block, words)
                 parts = np.split((hashes >> U64(32)).astype(np.uint32), np.cumsum(sizes)[:-1])
-                out += [packed(np.diff(np.unique(p), prepend=np.uint32(0))) for p in parts]
-            yield pa.array(out, pa.binary())
+                sets = [packed(np.diff(np.unique(p), prepend=np.uint32(0))) for p in parts]
+                own = node[chosen[first : first + len(block)]]
+                first += len(block)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
-    collect.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(collect, "binary")(text)
+    found = texts.select("node", "text").mapInArrow(collect, "node long, shingles binary")
+    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
 def least_matches(threshold: float, tolerance: float) -> list[int]:
@@ -160,7 +192,7 @@ def near_links(texts: DataFrame, signed: DataFrame, threshold: float, tolerance:
     shared = shared.groupBy("size", "who").agg(F.min(F.struct("band", "key")).alias("first")).select("first.*", "size")
     members = materialize(bands.join(shared, ["band", "key"]), "candidates")
     nodes = materialize(members.select("node").distinct(), "candidate-nodes")
-    sets = texts.join(nodes, "node").dropDuplicates(["node"]).select("node", shingle_set(F.col("text"), words).alias("shingles"))
+    sets = shingle_sets(texts, nodes, words, FILTER_BITS)
     full = nodes.join(signed, "node").join(sets, "node").select("node", "values", "shingles")
 
     blocks = F.ceil(F.col("size") / GROUP_BLOCK)
