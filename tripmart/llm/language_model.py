@@ -65,10 +65,26 @@ def pair_hashes(pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
 def split_by_range(hashes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """An order by range and then by the upper half of the hash, and where each range begins and ends."""
     part = (hashes & U64(0xFFFFFFFF)) % U64(ranges)
-    order = np.argsort(part << U64(32) | hashes >> U64(32))
+    # Tied hashes keep their order, as another task repeats this one.
+    order = np.argsort(part << U64(32) | hashes >> U64(32), kind="stable")
     return order, np.searchsorted(part[order], np.arange(ranges + 1, dtype=U64))
 
 
+def packed_hashes(hashes: np.ndarray, ranges: int) -> bytes:
+    """Hashes of one range in the order of :func:`split_by_range`, as steps of their upper halves.
+
+    Of the lower half the range is known, so the rest tells hashes apart.
+    """
+    steps = np.diff(hashes >> U64(32), prepend=U64(0))
+    return packed(steps << U64(32) | (hashes & U64(0xFFFFFFFF)) // U64(ranges))
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    """A key for each hash that :func:`packed_hashes` got, equal within a range where the hashes are."""
+    keys = unpacked(data, U64)
+    return np.cumsum(keys >> U64(32), dtype=U64) << U64(32) | keys & U64(0xFFFFFFFF)
+
+
 BLOCK_FIELDS = (
     "block string, part int, words binary, word_counts binary, pairs binary, pair_counts binary, "
     "vocabulary binary, tokens binary, sizes binary"
@@ -97,8 +113,8 @@ def listed_blocks(docs: DataFrame, ranges: int) -> DataFrame:
         for r in range(ranges):
             own, own_pairs = order[cuts[r] : cuts[r + 1]], pair_order[pair_cuts[r] : pair_cuts[r + 1]]
             yield {
-                "block": name, "part": r, "words": packed(words[own]), "word_counts": packed(counts[own]),
-                "pairs": packed(hashes[own_pairs]), "pair_counts": packed(pair_counts[own_pairs]),
+                "block": name, "part": r, "words": packed_hashes(words[own], ranges), "word_counts": packed(counts[own]),
+                "pairs": packed_hashes(hashes[own_pairs], ranges), "pair_counts": packed(pair_counts[own_pairs]),
             }
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +146,8 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.n
 def answer_blocks(lists: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of the words and pairs that each block lists in one range."""
     of = lambda column, kind: [unpacked(x, kind) for x in lists[column]]
-    words, distinct = _summed(of("words", U64), of("word_counts", np.uint32))
-    pairs, _ = _summed(of("pairs", U64), of("pair_counts", np.uint32))
+    words, distinct = _summed([unpacked_hashes(x) for x in lists["words"]], of("word_counts", np.uint32))
+    pairs, _ = _summed([unpacked_hashes(x) for x in lists["pairs"]], of("pair_counts", np.uint32))
     return pd.DataFrame(
         {
             "block": lists["block"],
