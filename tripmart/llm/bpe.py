@@ -202,6 +202,27 @@ def encoded(text: Column, source: str) -> Column:
     return F.arrow_udf(encode, "array<int>")(text_or_empty(text))
 
 
+def round_trip(text: Column, source: str) -> Column:
+    """``ids`` of a text, as :func:`encoded` gives them, and the ``text`` they decode to, as a struct.
+
+    Both come from one Python worker, which holds the vocabulary once.
+    """
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = vocabulary(source)
+        string = words.strings.__getitem__
+        for texts in batches:
+            lists, back = [], []
+            for first in range(0, max(1, len(texts)), ROWS):
+                flat, ends = words.encode(t.as_py() for t in texts[first : first + ROWS])
+                lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+                back.append(pa.array([" ".join(map(string, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.concat_arrays(back)], ["ids", "text"])
+
+    there_and_back.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(there_and_back, "struct<ids:array<int>,text:string>")(text_or_empty(text))
+
+
 def decoded(ids: Column, source: str) -> Column:
     """The tokens of ``array<int>`` ids joined by spaces, special ones included."""
 

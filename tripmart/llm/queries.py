@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.bpe import decoded, encoded, read_vocabulary
+from tripmart.llm.bpe import read_vocabulary, round_trip
 from tripmart.llm.columns import word_count
 from tripmart.llm.fingerprints import edited_fingerprints, likeness
 from tripmart.llm.hard_negatives import hard_negatives
@@ -75,12 +75,12 @@ def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None
     """
     source = read_vocabulary(vocabulary_file)
     docs = read_table(spark, folder, "documents")
-    tokens = docs.select("doc_id", encoded(docs["text"], source).alias("ids"))
+    tokens = docs.select("doc_id", round_trip(docs["text"], source).alias("t"))
     return tokens.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), source), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("t.text", 256).alias("decoded_sha256"),
     )
 
 
