@@ -28,12 +28,14 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """``base**0 .. base**(count-1)`` modulo 2**64; kept for the next call."""
+    """``base**0 .. base**(count-1)`` modulo 2**64; kept for the next call, but for those of longer texts."""
     known = _powers.get(base)
     if known is None or len(known) < count:
         steps = np.full(max(count, BLOCK_BYTES + 1), U64(base))
         steps[0] = 1
-        known = _powers[base] = np.multiply.accumulate(steps)
+        known = np.multiply.accumulate(steps)
+        if len(known) == BLOCK_BYTES + 1:
+            _powers[base] = known
     return known[:count]
 
 

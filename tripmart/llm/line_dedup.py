@@ -30,11 +30,13 @@ from pyspark.sql import types as T
 
 from tripmart.llm.blocks import U64, TextBlock, mixed, packed, text_blocks, unpacked
 from tripmart.llm.columns import WORD, text_or_empty, unused_names
-from tripmart.llm.near_duplicates import text_shingles
+from tripmart.llm.near_duplicates import node_filter, text_shingles
 from tripmart.session import materialize
 
 #: Entries of the table of shingle counts.
 COUNTERS = 1 << 16
+#: Bytes of text whose lists are packed together.
+PACKED_BYTES = 16_000_000
 #: Lines that share a shingle are compared in blocks of this many.
 GROUP_BLOCK = 1000
 
@@ -110,7 +112,8 @@ def line_places(docs: DataFrame, words: int) -> DataFrame:
 def line_index(docs: DataFrame, rarity: np.ndarray, threshold: float, words: int, ranges: int) -> DataFrame:
     """The first shingles of each line as packed arrays, a row for each block of texts and range of hashes."""
 
-    def rows_of(block: TextBlock) -> list[pa.Array]:
+    def entries(block: TextBlock) -> tuple[np.ndarray, ...]:
+        """Node, size, shingle and its place for the first shingles of each different line."""
         lines, _, _ = line_block(block)
         full, nodes, _, _ = line_nodes(lines, words)
         tokens, sizes = ordered_sets(lines, rarity, words)
@@ -120,11 +123,16 @@ def line_index(docs: DataFrame, rarity: np.ndarray, threshold: float, words: int
         prefix = n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1
         place = np.arange(prefix.sum()) - np.repeat(np.cumsum(prefix) - prefix, prefix)
         chosen = tokens[np.repeat(starts[which], prefix) + place]
+        return np.repeat(distinct, prefix), np.repeat(n, prefix), chosen, place
+
+    def rows_of(blocks: list[tuple[np.ndarray, ...]]) -> list[pa.Array]:
+        node, size, chosen, place = (np.concatenate(c) for c in zip(*blocks))
+        once = np.unique(mixed(chosen) ^ node.view(U64), return_index=True)[1]
+        node, size, chosen, place = node[once], size[once], chosen[once], place[once]
         part = ((chosen & U64(0xFFFFFFFF)) % U64(ranges)).astype(np.int64)
         # Within a range the upper half is enough: a chance match costs a comparison, no more.
         upper = (chosen >> U64(32)).astype(np.uint32)
         order = np.argsort(part.astype(U64) << U64(32) | upper)
-        node, size = np.repeat(distinct, prefix), np.repeat(n, prefix)
         cuts = np.searchsorted(part[order], np.arange(ranges + 1))
         own = [order[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
         columns = [
@@ -138,9 +146,17 @@ def line_index(docs: DataFrame, rarity: np.ndarray, threshold: float, words: int
     names = ["part", "tokens", "nodes", "places", "sizes"]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts are hashed in small blocks, but lists of several blocks are packed together, so that they pack well.
+        waiting, size = [], 0
         for batch in batches:
-            for block in text_blocks(batch.column("text"), most=8_000_000):
-                yield pa.RecordBatch.from_arrays(rows_of(block), names)
+            for block in text_blocks(batch.column("text")):
+                waiting.append(entries(block))
+                size += len(block.data)
+                if size >= PACKED_BYTES:
+                    yield pa.RecordBatch.from_arrays(rows_of(waiting), names)
+                    waiting, size = [], 0
+        if waiting:
+            yield pa.RecordBatch.from_arrays(rows_of(waiting), names)
 
     return docs.select("text").mapInArrow(listed, "part long, tokens binary, nodes binary, places binary, sizes binary")
 
@@ -175,24 +191,6 @@ def shared_tokens(index: pd.DataFrame, threshold: float) -> pd.DataFrame:
     )
 
 
-def node_filter(nodes: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of ``2**bits`` entries with the top bits of every ``node`` set."""
-    chunk = 16
-
-    def mark(rows: pd.DataFrame) -> pd.DataFrame:
-        flags = np.zeros(1 << chunk, bool)
-        flags[rows["entry"].to_numpy() & ((1 << chunk) - 1)] = True
-        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "flags": [np.packbits(flags).tobytes()]})
-
-    entry = F.shiftrightunsigned("node", 64 - bits)
-    marked = nodes.select(entry.alias("entry")).distinct().withColumn("chunk", F.shiftright("entry", chunk))
-    out = np.zeros((1 << bits) // 8, np.uint8)
-    for row in marked.groupBy("chunk").applyInPandas(mark, "chunk long, flags binary").collect():
-        at = row["chunk"] << chunk >> 3
-        out[at : at + (1 << chunk) // 8] = np.frombuffer(row["flags"], np.uint8)
-    return out
-
-
 def line_sets(docs: DataFrame, nodes: DataFrame, words: int, bits: int) -> DataFrame:
     """``node, shingles`` for each of ``nodes``.
 
