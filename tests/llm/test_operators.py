@@ -208,3 +208,17 @@ def test_fingerprints_tell_order_and_repeats(spark):
     # The same words in another order are less alike, though they share all but a few k-mers.
     assert 0.2 < got[1] < 0.8
     assert got[2] < 0.1 and got[3] < 0.5 and got[7] > 0.9
+
+
+def test_round_trip_equals_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["", None, "Ein Text, der 2 Zahlen hat: 12.5!", "été  \n\tÇa", words(8, 2000), "a" * 500]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = table.select("text", bpe.round_trip(F.col("text"), bpe.read_vocabulary()).alias("t")).collect()
+    for row in found:
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        assert row["t"]["ids"] == ids and row["t"]["text"] == library.decode(ids, skip_special_tokens=False)
+    assert len(found) == len(texts)
+    assert table.limit(0).select(bpe.round_trip(F.col("text"), bpe.read_vocabulary())).count() == 0
