@@ -75,6 +75,12 @@ def test_pipeline_end_to_end(spark, tmp_path):
     assert again.count() == 5000 - 177 - 118
 
 
+def test_stages_over_an_empty_landing_folder(spark, tmp_path):
+    paths = _paths(tmp_path)
+    (tmp_path / "landing").mkdir()
+    assert run_all_stages(spark, DirectoryCatalog(spark, paths.source_dir), paths, fraction=1.0).count() == 0
+
+
 def test_process_job_counts_and_sample(spark, tmp_path, sf001):
     raw = f"{sf001}/{TRIP_RECORDS}.parquet"
     full = process_job(spark, raw, str(tmp_path / "all"), fraction=1.0)

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from tripmart.session import path_exists
 from tripmart.sources.files import SourceFile, source_files
-from tripmart.sources.landing import land_rows
+from tripmart.sources.landing import land_rows, start_table
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType(), False), T.StructField("run_id", T.StringType(), False)]
@@ -146,6 +146,7 @@ def land_files(spark: SparkSession, catalog, run: IngestRun, raw_path: str) -> D
     the run before anything is committed.
     """
     if not run.new_files:
+        start_table(spark, raw_path)
         return spark.createDataFrame([], LANDED_SCHEMA)
     names = spark.createDataFrame([(f.file_name,) for f in run.new_files], "file_name string")
     return land_rows(spark, raw_path, names, catalog.rows(run.new_files))

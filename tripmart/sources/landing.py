@@ -32,6 +32,12 @@ def manifest_path(raw_path: str) -> str:
     return f"{raw_path.rstrip('/')}/manifest"
 
 
+def start_table(spark: SparkSession, raw_path: str) -> None:
+    """Start a raw table without landings, unless there is one."""
+    if not path_exists(spark, manifest_path(raw_path)):
+        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(manifest_path(raw_path))
+
+
 def commits(spark: SparkSession, raw_path: str) -> DataFrame:
     """Every file of every committed landing; empty before the first."""
     if not path_exists(spark, manifest_path(raw_path)):

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.operators.trips import PROCESSED_SCHEMA, RAW_TRIP_SCHEMA, clean_trips
 from tripmart.session import materialize, observed_count, path_exists
 from tripmart.sources.files import SOURCE_FILE
-from tripmart.sources.landing import LANDING, MANIFEST_SCHEMA, manifest_path, rows_path
+from tripmart.sources.landing import LANDING, MANIFEST_SCHEMA, manifest_path, rows_path, start_table
 from tripmart.sources.tables import BATCH_COLUMN
 from tripmart.streaming.clean import append_batch
 
@@ -81,8 +81,7 @@ def start_process_stream(
     def update(landed: DataFrame, batch_id: int) -> None:
         process_landings(spark, landed, batch_id, raw_path, processed_path, progress_path, raw_schema)
 
-    if not path_exists(spark, manifest_path(raw_path)):
-        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(manifest_path(raw_path))
+    start_table(spark, raw_path)
     commits = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", max_runs_per_trigger)
     writer = commits.parquet(manifest_path(raw_path)).writeStream.foreachBatch(update)
     writer = writer.option("checkpointLocation", checkpoint_path)
