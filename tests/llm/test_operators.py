@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.llm import bpe
+from tripmart.llm.blocks import packed
 from tripmart.llm.boosting import fit_trees
 from tripmart.llm.fingerprints import edited_fingerprints, likeness, with_fingerprint
 from tripmart.llm.language import fit_field, predicted_language
@@ -21,7 +22,7 @@ from tripmart.llm.near_duplicates import near_duplicate_classes, one_of_each_cla
 from tripmart.llm.ngram_trie import EliasFano, PairTrie
 from tripmart.llm.personal_data import find_personal_data
 from tripmart.llm.quality import keep_good_documents, quality_struct
-from tripmart.llm.repeats import drop_repeated_passages
+from tripmart.llm.repeats import asked_filter, drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, node long, lines string, mix string, text_id string"
 
@@ -105,6 +106,21 @@ def test_passages_match_brute_force(docs):
         assert got[i]["n_removed"] == len(gone)
 
 
+def test_passages_of_documents_with_negative_ids_count(spark):
+    # Made-up texts: the second has a changed copy of part of the first, the third all of it.
+    text = words(6, 40)
+    rows = [(-5, text), (3, text[:60] + "#" + text[60:130]), (4, "?" + text)]
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {-5: text, 3: "#", 4: "?"}
+
+
+def test_filter_of_surroundings_grows_with_their_number(spark):
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63, 200_000)
+    found = asked_filter(spark.createDataFrame([(packed(keys),), (None,)], "asked binary"), None)
+    used = np.unpackbits(found).mean()
+    assert 0 < used <= 1 / 8
+
+
 def test_mix_meets_targets(spark):
     table = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.element_at(F.array(*map(F.lit, "aab")), (F.col("id") % 3 + 1).cast("int")).alias("source")
