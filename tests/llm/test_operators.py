@@ -16,7 +16,7 @@ from tripmart.llm.boosting import fit_trees
 from tripmart.llm.fingerprints import edited_fingerprints, likeness, with_fingerprint
 from tripmart.llm.language import fit_field, predicted_language
 from tripmart.llm.language_model import score_texts
-from tripmart.llm.line_dedup import drop_repeated_lines
+from tripmart.llm.line_dedup import drop_repeated_lines, line_groups, line_index, shingle_counts
 from tripmart.llm.mixing import mix_sources, planned_copies
 from tripmart.llm.near_duplicates import near_duplicate_classes, one_of_each_class
 from tripmart.llm.ngram_trie import EliasFano, PairTrie
@@ -94,6 +94,35 @@ def test_repeated_lines_go(docs):
     assert left[7]["lines"].removed == 0
 
 
+def test_lines_that_share_many_shingles_form_one_group(spark):
+    line = words(11, 200)
+    table = spark.createDataFrame([(1, line), (2, line + " changed"), (3, words(12, 200))], "doc_id long, text string")
+    index = line_index(table, shingle_counts(table, 5), 0.8, 5, 4)
+    rows = line_groups(index, 0.8).collect()
+    assert len(rows) == 2 and len({r["group"] for r in rows}) == 1
+    # The shingle that only one of them has is the rarest, so it comes before the first shared one.
+    assert sorted((r["place"], r["together"]) for r in rows) == [(0, 2), (1, 2)]
+
+
+def test_variants_of_lines_match_brute_force(spark):
+    # Made-up lines, each with variants that have a few words changed.
+    rng = random.Random(13)
+    lines = []
+    for seed in range(20, 28):
+        for _ in range(12):
+            line = words(seed, 80).split()
+            for _ in range(rng.randint(0, 4)):
+                line[rng.randrange(80)] = rng.choice("vwxyz")
+            lines.append(" ".join(line))
+    rng.shuffle(lines)
+    sets = [{tuple(w[i : i + 5]) for i in range(76)} for w in map(str.split, lines)]
+    stays = [all(len(a & b) < 0.8 * len(a | b) for b in sets[:i]) for i, a in enumerate(sets)]
+    assert 8 < sum(stays) < 80
+    table = spark.createDataFrame([(i, "\n".join(lines[3 * i : 3 * i + 3])) for i in range(32)], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in drop_repeated_lines(table).collect()}
+    assert left == {i: "\n".join(lines[j] for j in range(3 * i, 3 * i + 3) if stays[j]) for i in range(32)}
+
+
 def test_passages_match_brute_force(docs):
     rows = sorted((r["doc_id"], (r["text"] or "").encode()) for r in docs.where("doc_id is not null").select("doc_id", "text").distinct().collect())
     got = {r["doc_id"]: r for r in drop_repeated_passages(docs).collect()}

@@ -14,7 +14,9 @@ Rarity is counted in a table of fixed size, by hash. Sharing an entry can cost
 time, but not a match, as any one order makes the join exact.
 
 The index travels as packed arrays, split by hash of the shingle, with one
-entry for a line however often its block of texts repeats it.
+entry for a line however often its block of texts repeats it. Lines that are
+nearly the same share many shingles; the full sets travel once for each
+different group of lines, not for every shingle that brings it together.
 """
 
 from __future__ import annotations
@@ -162,7 +164,10 @@ def line_index(docs: DataFrame, rarity: np.ndarray, threshold: float, words: int
 
 
 def shared_tokens(index: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """The entries of one range whose shingle is indexed for several different lines."""
+    """The entries of one range whose shingle is indexed for several different lines.
+
+    ``group`` is a hash of the lines that share the shingle.
+    """
     of = lambda column, kind: np.concatenate([unpacked(x, kind) for x in index[column]])
     tokens = np.concatenate([np.cumsum(unpacked(x, np.uint32), dtype=np.uint32) for x in index["tokens"]])
     nodes, places, sizes = of("nodes", np.int64), of("places", np.uint32), of("sizes", np.uint32)
@@ -179,18 +184,30 @@ def shared_tokens(index: pd.DataFrame, threshold: float) -> pd.DataFrame:
     fits[1:-1] = (tokens[1:] == tokens[:-1]) & (size[:-1] >= threshold * size[1:] - 1e-9)
     kept = fits[1:] | fits[:-1]
     order, tokens, nodes = order[kept], tokens[kept], nodes[kept]
-    _, group, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    _, starts, counts = np.unique(tokens, return_index=True, return_counts=True)
+    groups = mixed(np.add.reduceat(mixed(nodes.view(U64)), starts) + counts.astype(U64)).view(np.int64)
     return pd.DataFrame(
         {
-            "token": tokens.astype(np.int64),
+            "group": np.repeat(groups, counts),
             "node": nodes,
             "place": places[order].astype(np.int64),
             "size": sizes[order].astype(np.int64),
-            "together": counts[group],
+            "together": np.repeat(counts, counts),
         }
     )
 
 
+def line_groups(index: DataFrame, threshold: float) -> DataFrame:
+    """The different groups of lines that share an indexed shingle, a row for each line of each group.
+
+    ``place`` is that of the first shingle that brings the group together. All
+    lines have their shingles in the same order, so it is the same one for each.
+    """
+    fields = "group long, node long, place long, size long, together long"
+    shared = index.groupBy("part").applyInPandas(lambda rows: shared_tokens(rows, threshold), fields)
+    return shared.groupBy("group", "node").agg(*[F.min(c).alias(c) for c in ("place", "size", "together")])
+
+
 def line_sets(docs: DataFrame, nodes: DataFrame, words: int, bits: int) -> DataFrame:
     """``node, shingles`` for each of ``nodes``.
 
@@ -227,7 +244,7 @@ def later_matches(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
     gone = np.zeros(len(members), bool)
     every = [np.frombuffer(x, np.uint32) for x in members["shingles"]]
     columns = [members[c].to_numpy() for c in ("size", "place", "own")]
-    for (_, low, high), of in members.groupby(["token", "low", "high"]).indices.items():
+    for (_, low, high), of in members.groupby(["group", "low", "high"]).indices.items():
         sets = [every[i] for i in of]
         size, place, own = (c[of] for c in columns)
         open_ = np.ones(len(of), bool)
@@ -255,8 +272,7 @@ def kept_lines(docs: DataFrame, threshold: float, words: int, filter_bits: int)
     firsts = materialize(firsts.select("node", "first.*"), "first-lines")
 
     index = line_index(docs, rarity, threshold, words, ranges)
-    fields = "token long, node long, place long, size long, together long"
-    shared = materialize(index.groupBy("part").applyInPandas(lambda rows: shared_tokens(rows, threshold), fields), "shared-shingles")
+    shared = materialize(line_groups(index, threshold), "line-groups")
     nodes = materialize(shared.select("node").distinct(), "compared-lines")
     sets = line_sets(docs, nodes, words, filter_bits)
     needed = firsts.join(nodes, "node")
@@ -267,7 +283,7 @@ def kept_lines(docs: DataFrame, threshold: float, words: int, filter_bits: int)
     cut = shared.withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), blocks))
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     met = cut.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "together")
-    met = met.withColumn("part", F.pmod(F.xxhash64("token", "low", "high"), F.lit(4 * ranges)))
+    met = met.withColumn("part", F.pmod(F.xxhash64("group", "low", "high"), F.lit(4 * ranges)))
     later = met.join(full, "node").groupBy("part").applyInPandas(lambda rows: later_matches(rows, threshold), "node long")
     kept = firsts.join(later.distinct(), "node", "left_anti")
     return kept.groupBy("doc_id", "text_id").agg(F.collect_list("line").alias("kept"))
