@@ -97,7 +97,8 @@ def test_repeated_lines_go(docs):
 def test_lines_that_share_many_shingles_form_one_group(spark):
     line = words(11, 200)
     table = spark.createDataFrame([(1, line), (2, line + " changed"), (3, words(12, 200))], "doc_id long, text string")
-    index = line_index(table, shingle_counts(table, 5), 0.8, 5, 4)
+    rarity = np.argsort(np.argsort(shingle_counts(table, 5), kind="stable"))
+    index = line_index(table, rarity, 0.8, 5, 4)
     rows = line_groups(index, 0.8).collect()
     assert len(rows) == 2 and len({r["group"] for r in rows}) == 1
     # The shingle that only one of them has is the rarest, so it comes before the first shared one.

@@ -69,15 +69,20 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return out
 
 
-def ordered_sets(lines: TextBlock, rarity: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each line, rarest first, and how many each line has."""
-    tokens, sizes = text_shingles(lines, words)
-    line = np.repeat(np.arange(len(lines)), sizes)
-    order = np.lexsort((tokens, rarity[(tokens >> U64(48)).astype(np.int64)], line))
+def ordered_sets(tokens: np.ndarray, sizes: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each line, rarest first, and how many each line has.
+
+    ``rarity`` is the rank of each entry of the table of counts, all different.
+    """
+    line = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+    # An entry is the upper 16 bits of its shingles, so its rank can take their place.
+    ranked = rarity[(tokens >> U64(48)).astype(np.int64)].astype(U64) << U64(48) | tokens & U64((1 << 48) - 1)
+    order = np.argsort(ranked)
+    order = order[np.argsort(line[order], kind="stable")]
     tokens, line = tokens[order], line[order]
     new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-    return tokens[new], np.bincount(line[new], minlength=len(lines))
+    return tokens[new], np.bincount(line[new], minlength=len(sizes))
 
 
 def line_nodes(lines: TextBlock, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -117,8 +122,8 @@ def line_index(docs: DataFrame, rarity: np.ndarray, threshold: float, words: int
     def entries(block: TextBlock) -> tuple[np.ndarray, ...]:
         """Node, size, shingle and its place for the first shingles of each different line."""
         lines, _, _ = line_block(block)
-        full, nodes, _, _ = line_nodes(lines, words)
-        tokens, sizes = ordered_sets(lines, rarity, words)
+        full, nodes, tokens, sizes = line_nodes(lines, words)
+        tokens, sizes = ordered_sets(tokens, sizes, rarity)
         starts = (np.cumsum(sizes) - sizes)[full]
         distinct, which = np.unique(nodes, return_index=True)
         n = sizes[full][which]
